@@ -66,3 +66,35 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable on the executors' Python workers (once per application).
+
+    Operators that run Python on executors call this before they plan; the
+    package is zipped on the driver and distributed with ``addPyFile``, the
+    same mechanism as ``--py-files``.
+    """
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="sitevec-pkg-"), "sitevec.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            if "__pycache__" in root:
+                continue
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("sitevec", os.path.relpath(full, package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
