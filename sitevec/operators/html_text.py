@@ -106,11 +106,11 @@ def html_to_text(markup: Column) -> Column:
 def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
     """Hash-spread rows over at least the cluster's parallelism before per-row Python work.
 
-    Stored tables may arrive as one large row group (one task); costly per-row
-    work is spread first so every core takes a share.
+    Stored tables may arrive as one large row group (one task), and adaptive
+    execution coalesces small shuffles by bytes, which would leave costly
+    Python work on one core.  An explicit partition count is kept as given.
     """
     spark = df.sparkSession
-    target = max(min_partitions or 0, spark.sparkContext.defaultParallelism * 2)
-    if df.rdd.getNumPartitions() >= target:
-        return df
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    target = max(min_partitions or 0, shuffle, spark.sparkContext.defaultParallelism * 2)
     return df.repartition(target, key)

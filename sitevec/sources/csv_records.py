@@ -68,7 +68,8 @@ def split_fields(record: Column) -> Column:
         tail = F.regexp_extract(tok, QUOTED_PARTS, 2)
         return F.when(tok.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), tail)).otherwise(tok)
 
-    return F.transform(tokens, unquote)
+    # A record without quotes is a plain comma split; only quoted records need the tokenizer.
+    return F.when(~record.contains('"'), F.split(record, ",", -1)).otherwise(F.transform(tokens, unquote))
 
 
 def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -81,8 +82,11 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     the record's first line, null for blank lines outside records).
     """
     text = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^" + BOM, "")).otherwise(F.col("line"))
-    from_start = text.rlike(ENDS_OPEN_FROM_START)
-    from_inside = text.rlike(ENDS_OPEN_FROM_INSIDE)
+    # Without a quote a line cannot open a quoted field, and a quoted field it
+    # continues stays open: only lines holding quotes need the patterns.
+    quoted = text.contains('"')
+    from_start = F.when(quoted, text.rlike(ENDS_OPEN_FROM_START)).otherwise(F.lit(False))
+    from_inside = F.when(quoted, text.rlike(ENDS_OPEN_FROM_INSIDE)).otherwise(F.lit(True))
     base = (
         lines.withColumn("text", text)
         .withColumn("_t0", from_start)
