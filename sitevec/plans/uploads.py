@@ -12,7 +12,7 @@ from sitevec.functions.company import (
     website_host,
     website_id,
 )
-from sitevec.sources.csv_records import REQUIRED_COLUMNS, bound_records, file_headers, line_states, records
+from sitevec.sources.csv_records import REQUIRED_COLUMNS, bound_records, file_headers, line_states, line_text, records
 from sitevec.sources.events import file_arrivals
 from sitevec.sources.tables import read_table
 
@@ -197,7 +197,7 @@ def csv_header_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     headers = file_headers(records(lines))
     first = lines.groupBy("file_id").agg(
         F.min_by("object_key", "line_no").alias("object_key"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line").startswith("﻿"))).alias("has_bom"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line").startswith("\ufeff"))).alias("has_bom"),
     )
     return first.join(headers, "file_id", "left").select(
         "file_id",
@@ -215,7 +215,7 @@ def upload_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     per_file = lines.groupBy("file_id").agg(
         F.min_by("object_key", "line_no").alias("object_key"),
         F.count("*").alias("n_lines"),
-        F.sum(F.when(F.regexp_replace("line", "^﻿", "") == "", 1).otherwise(0)).alias("n_blank"),
+        F.sum(F.when(line_text(F.col("line_no"), F.col("line")) == "", 1).otherwise(0)).alias("n_blank"),
     )
     data = bound_records(lines, keep_bad_headers=True)
     per_records = data.groupBy("file_id").agg(

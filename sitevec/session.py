@@ -36,6 +36,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sitev
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)

@@ -29,7 +29,7 @@ BLOCK_LINES = 1 << 16
 REQUIRED_COLUMNS = ["company_name", "company_website", "employee_size", "location"]
 
 #: Byte-order mark that may open a file.
-BOM = "﻿"
+BOM = "\ufeff"
 
 # One field as Python's csv module reads it: a quoted field (doubled quotes
 # inside, literal text allowed after the closing quote), an unquoted field that
@@ -72,6 +72,11 @@ def split_fields(record: Column) -> Column:
     return F.when(~record.contains('"'), F.split(record, ",", -1)).otherwise(F.transform(tokens, unquote))
 
 
+def line_text(line_no: Column, line: Column) -> Column:
+    """The line as the CSV reader sees it: a byte-order mark opening the file is dropped."""
+    return F.when(line_no == 1, F.regexp_replace(line, "^" + BOM, "")).otherwise(line)
+
+
 def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Each line with its entering quote state and the first line of its record.
 
@@ -81,32 +86,29 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     entering state, leaves a quoted field open) and ``record_line`` (line_no of
     the record's first line, null for blank lines outside records).
     """
-    text = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^" + BOM, "")).otherwise(F.col("line"))
+    text = line_text(F.col("line_no"), F.col("line"))
     # Without a quote a line cannot open a quoted field, and a quoted field it
     # continues stays open: only lines holding quotes need the patterns.
     quoted = text.contains('"')
-    from_start = F.when(quoted, text.rlike(ENDS_OPEN_FROM_START)).otherwise(F.lit(False))
-    from_inside = F.when(quoted, text.rlike(ENDS_OPEN_FROM_INSIDE)).otherwise(F.lit(True))
-    base = (
-        lines.withColumn("text", text)
-        .withColumn("_t0", from_start)
-        .withColumn("_t1", from_inside)
-        .withColumn("_block", F.floor(F.col("line_no") / block_lines))
-        .withColumn("_const", F.col("_t0") == F.col("_t1"))
-        .withColumn("_neg", (F.col("_t0") & ~F.col("_t1")).cast("int"))
-    )
+    t0 = F.when(quoted, text.rlike(ENDS_OPEN_FROM_START)).otherwise(F.lit(False))
+    t1 = F.when(quoted, text.rlike(ENDS_OPEN_FROM_INSIDE)).otherwise(F.lit(True))
+    base = lines.select("*", text.alias("text"), t0.alias("_t0"), t1.alias("_t1"), F.floor(F.col("line_no") / block_lines).alias("_block"))
+    base = base.withColumns({"_const": F.col("_t0") == F.col("_t1"), "_neg": (F.col("_t0") & ~F.col("_t1")).cast("int")})
 
     in_block = Window.partitionBy("file_id", "_block").orderBy("line_no")
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    base = base.withColumn("_n", F.sum("_neg").over(upto))
-    base = base.withColumn("_w", F.when(F.col("_const"), F.col("_t0") != _parity(F.col("_n"))))
+    n_upto = F.sum("_neg").over(upto)
+    base = base.withColumns(
+        {"_n_before": n_upto - F.col("_neg"), "_w": F.when(F.col("_const"), F.col("_t0") != _parity(n_upto))}
+    )
     base = base.withColumn("_w_before", _last_before(F.col("_w"), in_block))
-    base = base.withColumn("_n_before", F.col("_n") - F.col("_neg"))
-    # Entering state of the line under either entering state of its block, and
-    # whether the line then starts a record or leaves its record open.
-    for tag, entry in (("f", F.lit(False)), ("t", F.lit(True))):
-        state = F.coalesce(F.col("_w_before"), entry) != _parity(F.col("_n_before"))
-        base = base.withColumn(f"_e_{tag}", state)
+    # Entering state of the line under either entering state of its block.
+    base = base.withColumns(
+        {
+            f"_e_{tag}": F.coalesce(F.col("_w_before"), entry) != _parity(F.col("_n_before"))
+            for tag, entry in (("f", F.lit(False)), ("t", F.lit(True)))
+        }
+    )
     start_f = ~F.col("_e_f") & (F.col("text") != "")
     start_t = ~F.col("_e_t") & (F.col("text") != "")
 
@@ -120,30 +122,29 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     b_upto = over_blocks.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     b_exit_const = F.col("_b_w") != _parity(F.col("_b_neg"))
     b_neg = (F.col("_b_w").isNull() & _parity(F.col("_b_neg"))).cast("int")
-    blocks = (
-        blocks.withColumn("_bn", F.sum(b_neg).over(b_upto))
-        .withColumn("_bw", F.when(F.col("_b_w").isNotNull(), b_exit_const != _parity(F.col("_bn"))))
-        .withColumn(
-            "_entry",
-            F.coalesce(_last_before(F.col("_bw"), over_blocks), F.lit(False)) != _parity(F.col("_bn") - b_neg),
-        )
-        .withColumn("_b_start", F.when(F.col("_entry"), F.col("_b_start_t")).otherwise(F.col("_b_start_f")))
-        .withColumn("_prev_start", _last_before(F.col("_b_start"), over_blocks))
-        .select("file_id", "_block", "_entry", "_prev_start")
+    bn = F.sum(b_neg).over(b_upto)
+    blocks = blocks.withColumns(
+        {"_bn_before": bn - b_neg, "_bw": F.when(F.col("_b_w").isNotNull(), b_exit_const != _parity(bn))}
+    )
+    entry_state = F.coalesce(_last_before(F.col("_bw"), over_blocks), F.lit(False)) != _parity(F.col("_bn_before"))
+    blocks = blocks.withColumn("_entry", entry_state)
+    blocks = blocks.select(
+        "file_id",
+        "_block",
+        "_entry",
+        _last_before(F.when(F.col("_entry"), F.col("_b_start_t")).otherwise(F.col("_b_start_f")), over_blocks).alias("_prev_start"),
     )
 
     joined = base.join(blocks, ["file_id", "_block"], "left")
     in_quote = F.when(F.col("_entry"), F.col("_e_t")).otherwise(F.col("_e_f"))
-    starts = ~in_quote & (F.col("text") != "")
-    joined = joined.withColumn("in_quote", in_quote).withColumn("_starts", starts)
+    joined = joined.withColumns({"in_quote": in_quote, "_starts": ~in_quote & (F.col("text") != "")})
     record_start = F.last(F.when(F.col("_starts"), F.col("line_no")), ignorenulls=True).over(upto)
-    joined = joined.withColumn(
-        "record_line",
-        F.when(F.col("_starts") | F.col("in_quote"), F.coalesce(record_start, F.col("_prev_start"))),
+    kept = [c for c in lines.columns] + ["text", "in_quote"]
+    return joined.select(
+        *kept,
+        F.when(F.col("in_quote"), F.col("_t1")).otherwise(F.col("_t0")).alias("opens"),
+        F.when(F.col("_starts") | F.col("in_quote"), F.coalesce(record_start, F.col("_prev_start"))).alias("record_line"),
     )
-    opens = F.when(F.col("in_quote"), F.col("_t1")).otherwise(F.col("_t0"))
-    joined = joined.withColumn("opens", opens)
-    return joined.drop(*[c for c in joined.columns if c.startswith("_")])
 
 
 def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
