@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitevec.functions.company import website_id
@@ -16,6 +16,7 @@ from sitevec.functions.vectors import (
     truncate_dimensions,
     usable,
 )
+from sitevec.operators.ordered import with_previous
 from sitevec.sources.tables import read_table
 
 #: Width of a well-formed model response.
@@ -133,20 +134,16 @@ def embedding_response_audit(spark: SparkSession, base_dir: str, model_dims: int
 def embedding_drift(spark: SparkSession, base_dir: str, dims: int = STORED_DIMS) -> DataFrame:
     """Cosine between consecutive usable responses of each website, in stored form.
 
-    The lag is a window per website; rows are only the website's own responses.
+    Consecutive responses are found by a range-partitioned scan (with_previous),
+    so a website with a large share of all responses is split over many tasks.
     """
     res = responses(spark, base_dir).where(usable(F.col("embedding")))
     formed = with_stored_form(res.select("response_id", "website", "created_at", "embedding"), dims=dims)
-    formed = formed.withColumn("own_norm", l2_norm(F.col("vector")))
-    w = Window.partitionBy("website").orderBy("created_at", "response_id")
-    paired = (
-        formed.withColumn("prev_response_id", F.lag("response_id").over(w))
-        .withColumn("_prev_vec", F.lag("vector").over(w))
-        .withColumn("_prev_norm", F.lag("own_norm").over(w))
-        .where(F.col("prev_response_id").isNotNull())
-    )
-    same_len = F.size("vector") == F.size("_prev_vec")
+    formed = formed.select("website", "created_at", "response_id", "vector", l2_norm(F.col("vector")).alias("own_norm"))
+    paired = with_previous(formed, "website", ["created_at", "response_id"], ["response_id", "vector", "own_norm"])
+    paired = paired.where(F.col("prev_response_id").isNotNull())
+    same_len = F.size("vector") == F.size("prev_vector")
     cosine = F.when(
-        (F.col("own_norm") == 0) | (F.col("_prev_norm") == 0) | ~same_len, F.lit(None).cast("double")
-    ).otherwise(dot(F.col("vector"), F.col("_prev_vec")) / (F.col("own_norm") * F.col("_prev_norm")))
+        (F.col("own_norm") == 0) | (F.col("prev_own_norm") == 0) | ~same_len, F.lit(None).cast("double")
+    ).otherwise(dot(F.col("vector"), F.col("prev_vector")) / (F.col("own_norm") * F.col("prev_own_norm")))
     return paired.select("website", "response_id", "prev_response_id", cosine.alias("cosine"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitevec.functions.company import (
@@ -87,15 +87,16 @@ def clean_uploaded_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_records(cleaned: DataFrame, order_cols: list) -> DataFrame:
     """The winning record per canonical website, plus how many records it had.
 
-    ``order_cols`` are descending sort keys; the first row wins.  A website
-    with a large share of all records is handled by the window's per-key
-    sort; the preceding count is a partial aggregation.
+    ``order_cols`` are sort keys; the greatest tuple wins.  One grouped
+    max_by does both: it combines map-side, so a website holding a large
+    share of all records costs one candidate row per task before the shuffle.
     """
-    by_site = Window.partitionBy("company_website")
-    ranked = cleaned.withColumn("_rank", F.row_number().over(by_site.orderBy(*[c.desc() for c in order_cols])))
-    counts = cleaned.groupBy("company_website").agg(F.count("*").alias("n_records"))
-    winners = ranked.where(F.col("_rank") == 1).drop("_rank")
-    return winners.join(counts, "company_website")
+    rest = [c for c in cleaned.columns if c != "company_website"]
+    best = cleaned.groupBy("company_website").agg(
+        F.max_by(F.struct(*rest), F.struct(*order_cols)).alias("_row"),
+        F.count("*").alias("n_records"),
+    )
+    return best.select("company_website", *[F.col("_row")[c].alias(c) for c in rest], "n_records")
 
 
 def latest_company_per_website(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,13 +125,13 @@ def companies_per_website(spark: SparkSession, base_dir: str) -> DataFrame:
         F.countDistinct("file_id").alias("n_files"),
         F.countDistinct("company_name").alias("n_names"),
     )
-    total = per_site.agg(F.sum("n_records").alias("_total"))
-    return per_site.crossJoin(F.broadcast(total)).select(
+    total = recs.count()
+    return per_site.select(
         "company_website",
         "n_records",
         "n_files",
         "n_names",
-        (F.col("n_records") / F.col("_total")).alias("share"),
+        (F.col("n_records") / F.lit(total)).cast("double").alias("share"),
     )
 
 

@@ -26,3 +26,18 @@ def test_versioned_current_is_order_independent(spark):
     f = sorted(map(tuple, versioned_current(base, forward, "id", ["ver"], "fresh").collect()))
     b = sorted(map(tuple, versioned_current(base, backward, "id", ["ver"], "fresh").collect()))
     assert f == b == [("a", "late", True), ("b", "stored", False), ("c", "new", True)]
+
+
+def test_previous_row_across_slices_matches_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from sitevec.operators.ordered import with_previous
+
+    # One key holds most rows, so it spans many range slices.
+    data = [("hot", i, i * 10) for i in range(300)] + [(f"k{j}", i, j) for j in range(20) for i in range(3)]
+    df = spark.createDataFrame(data, "k string, t int, v int").repartition(7)
+    got = sorted(map(tuple, with_previous(df, "k", ["t"], ["v", "t"]).select("k", "t", "prev_v", "prev_t").collect()))
+    w = Window.partitionBy("k").orderBy("t")
+    expect = sorted(map(tuple, df.select("k", "t", F.lag("v").over(w), F.lag("t").over(w)).collect()))
+    assert got == expect
