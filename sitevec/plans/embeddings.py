@@ -17,6 +17,7 @@ from sitevec.functions.vectors import (
     usable,
 )
 from sitevec.operators.ordered import with_previous
+from sitevec.operators.stage_tables import job_dir, write
 from sitevec.sources.tables import read_table
 
 #: Width of a well-formed model response.
@@ -54,9 +55,15 @@ def response_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def drop_failed_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Responses with a usable embedding; all-zero vectors and any width stay."""
+def drop_failed_embeddings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Responses with a usable embedding; all-zero vectors and any width stay.
+
+    The dropped responses are recorded as 'embed_failed' in ``<out_dir>/dropped``.
+    """
+    out = job_dir(spark, "drop-failed", out_dir)
     res = responses(spark, base_dir)
+    failed = res.where(~usable(F.col("embedding"))).select("response_id", "website", F.lit("embed_failed").alias("status"), "error")
+    write(failed, f"{out}/dropped")
     return res.where(usable(F.col("embedding"))).select(
         "response_id", "website", F.size("embedding").alias("dims")
     )

@@ -11,6 +11,7 @@ from sitevec.operators.html_text import spread
 from sitevec.operators.keyed_store import latest_by_key, upsert
 from sitevec.operators.tokens import TOKEN_CAP, Vocabulary, cap_tokens, count_tokens
 from sitevec.plans.pages import MIN_TEXT_CHARS, page_texts
+from sitevec.operators.stage_tables import append, job_dir, write
 from sitevec.sources.messages import decode, distinct_messages, parsed, valid_messages
 from sitevec.sources.tables import read_table
 
@@ -33,12 +34,23 @@ def message_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid.select("message_id", "queue", "id", *META_FIELDS, "scraped_text", "embeddings")
 
 
-def dead_letter_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages that cannot be decoded for their stage, with the reason and raw body."""
-    decoded = decode(distinct_messages(queue_messages(spark, base_dir)))
-    return decoded.where(F.col("reason").isNotNull()).select(
-        "message_id", "queue", "reason", "deliveries", "body"
-    )
+def rejected(decoded: DataFrame) -> DataFrame:
+    """The quarantine rows of decoded messages: ``message_id, queue, reason, deliveries, body``."""
+    return decoded.where(F.col("reason").isNotNull()).select("message_id", "queue", "reason", "deliveries", "body")
+
+
+def quarantine(messages: DataFrame, path: str) -> None:
+    """Append the messages that fail decoding to the quarantine table at ``path``."""
+    append(rejected(decode(distinct_messages(messages))), path)
+
+
+def dead_letter_messages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Messages that cannot be decoded for their stage, with the reason and raw body.
+
+    They are written to the quarantine table ``<out_dir>/quarantine`` and returned from it.
+    """
+    out = job_dir(spark, "dead-letters", out_dir)
+    return write(rejected(decode(distinct_messages(queue_messages(spark, base_dir)))), f"{out}/quarantine")
 
 
 def message_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,10 +184,14 @@ def vector_records(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def metadata_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The vector-free metadata copy of each valid index message, for the catalog stage."""
-    msgs = index_messages(spark, base_dir)
-    return msgs.select("message_id", "id", *META_FIELDS)
+def metadata_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The vector-free metadata copy of each valid index message, sent to the catalog stage.
+
+    The records are appended to ``<out_dir>/catalog_stage`` and returned from there.
+    """
+    out = job_dir(spark, "metadata-records", out_dir)
+    append(index_messages(spark, base_dir).select("message_id", "id", *META_FIELDS), f"{out}/catalog_stage")
+    return spark.read.parquet(f"{out}/catalog_stage")
 
 
 def _winners(msgs: DataFrame, cols: list[str]) -> DataFrame:
@@ -183,48 +199,74 @@ def _winners(msgs: DataFrame, cols: list[str]) -> DataFrame:
     return latest_by_key(msgs.select("id", "sent_at", "message_id", *cols), "id", ["sent_at", "message_id"])
 
 
-def index_company_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The vector store after upserting the index queue's vectors by website id."""
+def index_company_vectors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The vector store after upserting the index queue's vectors by website id.
+
+    Writes the new store to ``<out_dir>/vector_store`` (returned from there),
+    one metadata record per upserted id to ``<out_dir>/catalog_stage`` and the
+    invalid index messages to ``<out_dir>/quarantine``.
+    """
+    out = job_dir(spark, "index-vectors", out_dir)
+    index_queue = queue_messages(spark, base_dir).where(F.col("queue") == "index")
+    quarantine(index_queue, f"{out}/quarantine")
     msgs = index_messages(spark, base_dir).withColumnRenamed("embeddings", "vector")
-    batch = _winners(msgs, ["vector", *META_FIELDS])
+    batch = write(_winners(msgs, ["vector", *META_FIELDS]), f"{out}/batch")
+    append(batch.select("id", *META_FIELDS), f"{out}/catalog_stage")
     stored = read_table(spark, base_dir, "index_vectors").select(
         "id", F.col("vector").cast("array<double>").alias("vector"), *[F.col(f"metadata.{c}").alias(c) for c in META_FIELDS]
     )
-    return upsert(stored, batch, "id")
+    return write(upsert(stored, batch, "id"), f"{out}/vector_store")
+
 
+def catalog_company_metadata(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The metadata store after upserting the catalog queue's records by id.
 
-def catalog_company_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The metadata store after upserting the catalog queue's records by id."""
+    Writes the new store to ``<out_dir>/metadata_store`` (returned from there)
+    and the invalid catalog messages to ``<out_dir>/quarantine``.
+    """
+    out = job_dir(spark, "catalog", out_dir)
+    quarantine(queue_messages(spark, base_dir).where(F.col("queue") == "catalog"), f"{out}/quarantine")
     msgs = valid_messages(queue_messages(spark, base_dir), "catalog")
     batch = _winners(msgs, META_FIELDS)
     stored = read_table(spark, base_dir, "catalog_rows").select("id", *META_FIELDS)
-    return upsert(stored, batch, "id")
+    return write(upsert(stored, batch, "id"), f"{out}/metadata_store")
 
 
-def upsert_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The metadata store after upserting the metadata carried by index messages."""
+def upsert_metadata(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The metadata store after upserting the metadata carried by index messages.
+
+    Writes the new store to ``<out_dir>/metadata_store`` and returns it from there.
+    """
+    out = job_dir(spark, "upsert-metadata", out_dir)
     batch = _winners(index_messages(spark, base_dir), META_FIELDS)
     stored = read_table(spark, base_dir, "catalog_rows").select("id", *META_FIELDS)
-    return upsert(stored, batch, "id")
+    return write(upsert(stored, batch, "id"), f"{out}/metadata_store")
 
 
-def scrape_company_pages(spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
-    """Scrape-queue companies whose stored page yields at least ``min_chars`` of text."""
-    msgs = valid_messages(queue_messages(spark, base_dir), "scrape").select("message_id", *META_FIELDS)
+def scrape_company_pages(
+    spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_CHARS, out_dir: str | None = None
+) -> DataFrame:
+    """Scrape-queue companies whose stored page yields at least ``min_chars`` of text.
+
+    Each distinct message is classified once (``<out_dir>/outcomes``: scraped,
+    fetch_failed, too_short or bad_message with its reason); invalid messages
+    go to ``<out_dir>/quarantine`` and the scraped records to the embed stage
+    table ``<out_dir>/embed_stage``, from which they are returned.
+    """
+    out = job_dir(spark, "scrape", out_dir)
+    decoded = decode(distinct_messages(queue_messages(spark, base_dir).where(F.col("queue") == "scrape"))).drop("scraped_text")
     texts = page_texts(spark, base_dir).select(F.col("url").alias("company_website"), F.col("text").alias("scraped_text"))
-    joined = msgs.join(texts, "company_website")
-    return joined.where(F.length("scraped_text") >= min_chars).select("message_id", *META_FIELDS, "scraped_text")
-
-
-def scrape_outcomes(spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
-    """Every scrape-queue message with ``status``: bad message, fetch failed, too short or scraped."""
-    decoded = decode(distinct_messages(queue_messages(spark, base_dir).where(F.col("queue") == "scrape")))
-    texts = page_texts(spark, base_dir).select(F.col("url").alias("company_website"), "text")
     joined = decoded.join(texts, "company_website", "left")
     status = (
         F.when(F.col("reason").isNotNull(), F.lit("bad_message"))
-        .when(F.col("text").isNull(), F.lit("fetch_failed"))
-        .when(F.length("text") < min_chars, F.lit("too_short"))
+        .when(F.col("scraped_text").isNull(), F.lit("fetch_failed"))
+        .when(F.length("scraped_text") < min_chars, F.lit("too_short"))
         .otherwise(F.lit("scraped"))
     )
-    return joined.select("message_id", "company_website", status.alias("status"), "reason")
+    outcomes = write(
+        joined.select("message_id", "queue", "deliveries", "body", "reason", *META_FIELDS, "scraped_text", status.alias("status")),
+        f"{out}/outcomes",
+    )
+    append(rejected(outcomes), f"{out}/quarantine")
+    scraped = outcomes.where(F.col("status") == "scraped").select("message_id", *META_FIELDS, "scraped_text")
+    return write(scraped, f"{out}/embed_stage")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitevec.functions.company import normalize_website
 from sitevec.operators.html_text import html_to_text, spread
+from sitevec.operators.stage_tables import job_dir, write
 from sitevec.sources.tables import read_table
 
 #: Minimum text length, in code points, of a usable page.
@@ -62,10 +63,24 @@ def html_to_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.select("attempt_id", "url", "text", F.length("text").alias("n_chars"))
 
 
-def min_text_filter(spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
-    """Urls whose current page yields at least ``min_chars`` code points of text."""
+def min_text_filter(
+    spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_CHARS, out_dir: str | None = None
+) -> DataFrame:
+    """Urls whose current page yields at least ``min_chars`` code points of text.
+
+    Every fetched url is classified once into ``<out_dir>/url_outcomes`` ('ok',
+    'too_short' or 'fetch_failed'); the kept texts are returned from there.
+    """
+    out = job_dir(spark, "min-text", out_dir)
+    urls = attempts(spark, base_dir).select("url").distinct()
     texts = page_texts(spark, base_dir).withColumn("n_chars", F.length("text"))
-    return texts.where(F.col("n_chars") >= min_chars).select("url", "text", "n_chars")
+    status = (
+        F.when(F.col("text").isNull(), F.lit("fetch_failed"))
+        .when(F.col("n_chars") < min_chars, F.lit("too_short"))
+        .otherwise(F.lit("ok"))
+    )
+    outcomes = write(urls.join(texts, "url", "left").select("url", "text", "n_chars", status.alias("status")), f"{out}/url_outcomes")
+    return outcomes.where(F.col("status") == "ok").select("url", "text", "n_chars")
 
 
 def page_outcomes(spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
@@ -83,7 +98,8 @@ def page_outcomes(spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_
 
 def duplicate_page_texts(spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
     """Texts shared by two or more urls' current pages (parked domains and copies)."""
-    texts = min_text_filter(spark, base_dir, min_chars).withColumn("text_sha256", F.sha2("text", 256))
+    texts = page_texts(spark, base_dir).withColumn("n_chars", F.length("text")).where(F.col("n_chars") >= min_chars)
+    texts = texts.withColumn("text_sha256", F.sha2("text", 256))
     groups = texts.groupBy("text_sha256").agg(
         F.count("*").alias("n_urls"),
         F.array_sort(F.collect_list("url")).alias("urls"),
@@ -92,8 +108,13 @@ def duplicate_page_texts(spark: SparkSession, base_dir: str, min_chars: int = MI
     return groups.where(F.col("n_urls") >= 2)
 
 
-def fetch_with_retry(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per fetch request: attempts made, success, first successful attempt and final outcome."""
+def fetch_with_retry(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per fetch request: attempts made, success, first successful attempt and final outcome.
+
+    The per-request record of attempts, status and error is written to
+    ``<out_dir>/fetch_log`` and returned from there.
+    """
+    out = job_dir(spark, "fetch-log", out_dir)
     fetches = read_table(spark, base_dir, "page_fetches")
     ok = F.col("http_status") == 200
     per_request = fetches.groupBy("request_id").agg(
@@ -106,7 +127,7 @@ def fetch_with_retry(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("started_at").alias("first_started_at"),
         F.min_by("html", F.when(ok, F.col("attempt"))).alias("html"),
     )
-    return per_request
+    return write(per_request, f"{out}/fetch_log")
 
 
 def retry_effectiveness(spark: SparkSession, base_dir: str) -> DataFrame:

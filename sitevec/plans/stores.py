@@ -9,6 +9,7 @@ from sitevec.functions.company import website_id
 from sitevec.functions.vectors import STORED_DIMS, is_all_zero, l2_norm
 from sitevec.operators.keyed_store import upsert
 from sitevec.plans.embeddings import latest_usable, responses, with_stored_form
+from sitevec.operators.stage_tables import job_dir, write
 from sitevec.sources.tables import read_table
 
 META_FIELDS = ["company_name", "company_website", "employee_size", "location"]
@@ -80,11 +81,22 @@ def vector_store_audit(spark: SparkSession, base_dir: str, dims: int = STORED_DI
     )
 
 
-def rebuild_catalog_from_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Metadata rows restored from the vector store for ids the metadata store lacks."""
+def rebuild_catalog_from_vectors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Metadata rows restored from the vector store for ids the metadata store lacks.
+
+    The repaired metadata store (stored rows plus the restored ones) is written
+    to ``<out_dir>/metadata_store``; the restored rows are returned.
+    """
+    out = job_dir(spark, "rebuild-catalog", out_dir)
     idx = index_vectors(spark, base_dir)
-    missing = idx.join(catalog_rows(spark, base_dir).select("id"), "id", "left_anti")
-    return missing.select("id", *[F.col(f"metadata.{c}").alias(c) for c in META_FIELDS], F.col("written_at").alias("updated_at"))
+    catalog = catalog_rows(spark, base_dir)
+    missing = idx.join(catalog.select("id"), "id", "left_anti")
+    restored = write(
+        missing.select("id", *[F.col(f"metadata.{c}").alias(c) for c in META_FIELDS], F.col("written_at").alias("updated_at")),
+        f"{out}/restored",
+    )
+    write(catalog.select("id", *META_FIELDS, "updated_at").unionByName(restored), f"{out}/metadata_store")
+    return restored
 
 
 def duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,10 +121,18 @@ def batch_vectors(spark: SparkSession, base_dir: str, dims: int = STORED_DIMS) -
     )
 
 
-def upsert_vectors(spark: SparkSession, base_dir: str, dims: int = STORED_DIMS) -> DataFrame:
-    """The vector store after merging each website's latest usable embedding by website id."""
-    batch = batch_vectors(spark, base_dir, dims).where(F.col("status") == "ok")
+def upsert_vectors(spark: SparkSession, base_dir: str, dims: int = STORED_DIMS, out_dir: str | None = None) -> DataFrame:
+    """The vector store after merging each website's latest usable embedding by website id.
+
+    Batch vectors of the wrong length are rejected as 'bad_dimension' into
+    ``<out_dir>/rejected``; the new store is written to ``<out_dir>/vector_store``
+    and returned from there.
+    """
+    out = job_dir(spark, "upsert-vectors", out_dir)
+    candidates = write(batch_vectors(spark, base_dir, dims), f"{out}/batch")
+    write(candidates.where(F.col("status") != "ok").select("id", "website", F.size("vector").alias("dims"), "status"), f"{out}/rejected")
+    batch = candidates.where(F.col("status") == "ok")
     meta = catalog_rows(spark, base_dir).select("id", *META_FIELDS)
     accepted = batch.join(meta, "id", "left").select("id", "vector", F.struct(*META_FIELDS).alias("metadata"))
     stored = index_vectors(spark, base_dir).select("id", F.col("vector").cast("array<double>").alias("vector"), "metadata")
-    return upsert(stored, accepted, "id")
+    return write(upsert(stored, accepted, "id"), f"{out}/vector_store")

@@ -14,6 +14,7 @@ from sitevec.functions.company import (
 )
 from sitevec.sources.csv_records import REQUIRED_COLUMNS, bound_records, file_headers, line_states, line_text, records
 from sitevec.sources.events import file_arrivals
+from sitevec.operators.stage_tables import append, job_dir, write
 from sitevec.sources.tables import read_table
 
 RAW_FIELDS = REQUIRED_COLUMNS
@@ -39,8 +40,19 @@ def clean(recs: DataFrame) -> DataFrame:
     )
 
 
-def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw company records of the uploads, columns bound by each file's own header."""
+def bad_header_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files whose header lacks a required column: ``file_id, header, missing``."""
+    headers = file_headers(records(read_table(spark, base_dir, "csv_lines")))
+    return headers.where(~F.col("header_ok")).select("file_id", "header", "missing")
+
+
+def csv_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw company records of the uploads, columns bound by each file's own header.
+
+    Files whose header lacks a required column are reported to ``<out_dir>/bad_headers``.
+    """
+    out = job_dir(spark, "csv-scan", out_dir)
+    write(bad_header_files(spark, base_dir), f"{out}/bad_headers")
     return raw_records(spark, base_dir).select("file_id", "line_no", *RAW_FIELDS)
 
 
@@ -79,9 +91,27 @@ def clean_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def clean_uploaded_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned records of all uploaded files, as the first stage sends them on."""
-    return clean_companies(spark, base_dir)
+def encode_bodies(cleaned: DataFrame) -> DataFrame:
+    """The scrape stage's JSON body of each cleaned record; nulls are written, never dropped."""
+    body = F.to_json(
+        F.struct("company_name", "company_website", "employee_size", "location"),
+        {"ignoreNullFields": "false"},
+    )
+    return cleaned.select("file_id", "line_no", body.alias("body"))
+
+
+def clean_uploaded_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned records of all uploaded files, as the first stage sends them on.
+
+    Files with an incomplete header are reported to ``<out_dir>/bad_headers``;
+    the records are written to the scrape stage table ``<out_dir>/scrape_stage``
+    (their JSON bodies to ``<out_dir>/scrape_queue``) and returned from there.
+    """
+    out = job_dir(spark, "clean-uploads", out_dir)
+    write(bad_header_files(spark, base_dir), f"{out}/bad_headers")
+    staged = write(clean_companies(spark, base_dir), f"{out}/scrape_stage")
+    append(encode_bodies(staged), f"{out}/scrape_queue")
+    return staged
 
 
 def latest_records(cleaned: DataFrame, order_cols: list) -> DataFrame:
@@ -182,14 +212,14 @@ def distinct_websites_approx(spark: SparkSession, base_dir: str, rsd: float = 0.
     )
 
 
-def message_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The JSON body the scrape stage reads, one per cleaned record; nulls are kept as null."""
-    cleaned = clean(raw_records(spark, base_dir))
-    body = F.to_json(
-        F.struct("company_name", "company_website", "employee_size", "location"),
-        {"ignoreNullFields": "false"},
-    )
-    return cleaned.select("file_id", "line_no", body.alias("body"))
+def message_encode(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The JSON body the scrape stage reads, one per cleaned record, appended to its queue table.
+
+    Returns the bodies read back from ``<out_dir>/scrape_queue``.
+    """
+    out = job_dir(spark, "encode", out_dir)
+    append(encode_bodies(clean(raw_records(spark, base_dir))), f"{out}/scrape_queue")
+    return spark.read.parquet(f"{out}/scrape_queue")
 
 
 def csv_header_audit(spark: SparkSession, base_dir: str) -> DataFrame:
