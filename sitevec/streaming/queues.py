@@ -18,8 +18,10 @@ META_FIELDS = ["company_name", "company_website", "employee_size", "location"]
 def queue_volume_by_hour_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Messages and deliveries per queue and hour of sent_at, kept current as messages stream in.
 
-    Each micro-batch appends its distinct deliveries and recounts only the
-    hourly windows it touched, so late rows update their own window and
+    Each micro-batch appends its distinct deliveries, partitioned by day, and
+    recounts only the hourly windows it touched: the join with the touched
+    days prunes the delivery folders, so a batch costs what its days hold,
+    not the whole history.  Late rows update their own window, and
     redeliveries never inflate the distinct message count.
     """
     work_dir = work_dir or run_dir(spark, "queue-volume")
@@ -27,20 +29,19 @@ def queue_volume_by_hour_stream(spark: SparkSession, base_dir: str, work_dir: st
     stream = table_stream(spark, base_dir, "queue_messages").select(
         "queue", F.date_trunc("hour", "sent_at").alias("window_start"), "message_id", "receive_count"
     )
-    delivery_schema = stream.schema
+    day = F.date_format("window_start", "yyyyMMdd")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates()
-        write_batch(fresh, deliveries_root, batch_id)
-        touched = fresh.select("queue", "window_start").distinct()
-        seen = read_batches(spark, deliveries_root, delivery_schema).where(F.col("batch_id") <= batch_id)
-        counts = (
-            seen.join(touched, ["queue", "window_start"], "left_semi")
-            .groupBy("queue", "window_start")
-            .agg(
-                F.countDistinct("message_id").alias("n_messages"),
-                F.countDistinct("message_id", "receive_count").alias("n_deliveries"),
-            )
+        fresh = batch.dropDuplicates().withColumn("day", day).repartition("day")
+        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{deliveries_root}/batch_id={batch_id}")
+        written = spark.read.parquet(f"{deliveries_root}/batch_id={batch_id}")
+        touched = written.select("queue", "window_start").distinct()
+        seen = spark.read.parquet(deliveries_root).where(F.col("batch_id") <= batch_id)
+        # The semi join on the partition column lets dynamic partition pruning skip untouched days.
+        seen = seen.join(written.select("day").distinct(), "day", "left_semi").join(touched, ["queue", "window_start"], "left_semi")
+        counts = seen.groupBy("queue", "window_start").agg(
+            F.countDistinct("message_id").alias("n_messages"),
+            F.countDistinct("message_id", "receive_count").alias("n_deliveries"),
         )
         write_batch(counts, windows_root, batch_id)
 

@@ -40,6 +40,23 @@ def arrivals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 _MANIFEST_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("arrived_at", T.TimestampType())])
 
 
+#: Most file ids pushed to the line scan as a literal list; larger batches use a semi join.
+PUSHED_FILE_IDS = 10000
+
+
+def lines_of(spark: SparkSession, base_dir: str, files: DataFrame) -> DataFrame:
+    """Stored lines of the given files.
+
+    A micro-batch names few files, so their ids go to the Parquet scan as a
+    literal list, where row-group statistics skip the other files' lines.
+    """
+    lines = read_table(spark, base_dir, "csv_lines")
+    ids = [r.file_id for r in files.select("file_id").limit(PUSHED_FILE_IDS + 1).collect()]
+    if len(ids) <= PUSHED_FILE_IDS:
+        return lines.where(F.col("file_id").isin(ids))
+    return lines.join(files.select("file_id"), "file_id", "left_semi")
+
+
 def new_files(spark: SparkSession, batch: DataFrame, manifest_root: str, batch_id: int) -> DataFrame:
     """Files of this micro-batch not read by an earlier batch, recorded in the manifest.
 
@@ -61,7 +78,7 @@ def csv_arrival_stream(spark: SparkSession, base_dir: str, work_dir: str | None
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = new_files(spark, batch, f"{work_dir}/manifest", batch_id)
-        lines = read_table(spark, base_dir, "csv_lines").join(fresh.select("file_id"), "file_id", "left_semi")
+        lines = lines_of(spark, base_dir, fresh)
         recs = bound_records(lines).select("file_id", "line_no", *REQUIRED_COLUMNS)
         write_batch(recs, records_root, batch_id)
 
@@ -89,7 +106,7 @@ def ingest_uploads_stream(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = new_files(spark, batch, f"{work_dir}/manifest", batch_id)
-        lines = read_table(spark, base_dir, "csv_lines").join(arrived.select("file_id"), "file_id", "left_semi")
+        lines = lines_of(spark, base_dir, arrived)
         cleaned = clean(bound_records(lines)).join(arrived, "file_id")
         latest = latest_by_key(
             cleaned.select("company_website", "company_name", "employee_size", "location", "arrived_at", "file_id", "line_no"),
