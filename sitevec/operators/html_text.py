@@ -103,6 +103,30 @@ def html_to_text(markup: Column) -> Column:
     return collapse_whitespace(_page_text_udf(markup))
 
 
+#: Markup removed by the JVM fast path: comments, script and style bodies, and tags.
+FAST_MARKUP = (
+    r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>|<template\b.*?</template\s*>"
+    r"|<[a-z/!?](?:[^\"'>]|\"[^\"]*\"|'[^']*')*+>"
+)
+
+#: Character references the JVM fast path decodes, with their text; '&amp' last, with or without ';'.
+FAST_ENTITIES = [("&nbsp;", "\u00a0"), ("&copy;", "\u00a9"), ("&middot;", "\u00b7"), ("&quot;", '"'), ("&lt;", "<"), ("&gt;", ">")]
+
+
+def html_to_text_fast(markup: Column) -> Column:
+    """JVM-only approximation of html_to_text for well-formed pages (no Python worker).
+
+    Quoted attribute values may hold '>'.  Wrong for raw-text elements other
+    than script and style, nested templates and references other than the
+    listed ones; use html_to_text where those matter.
+    """
+    text = F.regexp_replace(markup, FAST_MARKUP, " ")
+    for ref, value in FAST_ENTITIES:
+        text = F.replace(text, F.lit(ref), F.lit(value))
+    text = F.regexp_replace(text, "&amp;?", "&")
+    return collapse_whitespace(text)
+
+
 def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
     """Hash-spread rows over at least the cluster's parallelism before per-row Python work.
 

@@ -34,3 +34,24 @@ def test_null_page(spark):
 
 def test_text_nodes_are_joined_with_spaces():
     assert page_text("<div>a</div><div>b</div>") == "a b"
+
+
+def test_fast_path_agrees_on_simple_pages(spark):
+    from sitevec.operators.html_text import html_to_text_fast
+
+    simple = ["a<b>b</b>", "<p>x</p><!-- y --><script>z</script>", "a&nbsp;b &copy; &amp &lt;tag&gt;", "<nav>Home</nav><footer>Foot</footer>"]
+    df = spark.createDataFrame([(k,) for k in simple], "html string")
+    fast = [r[0] for r in df.select(html_to_text_fast(F.col("html"))).collect()]
+    assert fast == [CASES[k] for k in simple]
+
+
+def test_fast_path_agreement_on_stored_pages(spark):
+    from sitevec.operators.html_text import html_to_text_fast
+    from tests.helpers import data_dir
+
+    pages = spark.read.parquet(f"{data_dir('sf0.01')}/page_fetches.parquet").where("http_status = 200 and html is not null")
+    both = pages.select(html_to_text(F.col("html")).alias("a"), html_to_text_fast(F.col("html")).alias("b"))
+    rows = both.collect()
+    same = sum(r.a == r.b for r in rows)
+    # The fast path is an approximation; the stored pages are well formed enough for it.
+    assert same >= 0.95 * len(rows)
