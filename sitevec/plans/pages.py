@@ -63,6 +63,18 @@ def html_to_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.select("attempt_id", "url", "text", F.length("text").alias("n_chars"))
 
 
+def page_outcomes(spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
+    """Every fetched url with its page text and ``status``: 'ok', 'too_short' or 'fetch_failed'."""
+    urls = attempts(spark, base_dir).select("url").distinct()
+    texts = page_texts(spark, base_dir).withColumn("n_chars", F.length("text"))
+    status = (
+        F.when(F.col("text").isNull(), F.lit("fetch_failed"))
+        .when(F.col("n_chars") < min_chars, F.lit("too_short"))
+        .otherwise(F.lit("ok"))
+    )
+    return urls.join(texts, "url", "left").select("url", "text", "n_chars", status.alias("status"))
+
+
 def min_text_filter(
     spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_CHARS, out_dir: str | None = None
 ) -> DataFrame:
@@ -72,30 +84,10 @@ def min_text_filter(
     'too_short' or 'fetch_failed'); the kept texts are returned from there.
     """
     out = job_dir(spark, "min-text", out_dir)
-    urls = attempts(spark, base_dir).select("url").distinct()
-    texts = page_texts(spark, base_dir).withColumn("n_chars", F.length("text"))
-    status = (
-        F.when(F.col("text").isNull(), F.lit("fetch_failed"))
-        .when(F.col("n_chars") < min_chars, F.lit("too_short"))
-        .otherwise(F.lit("ok"))
-    )
-    outcomes = write(urls.join(texts, "url", "left").select("url", "text", "n_chars", status.alias("status")), f"{out}/url_outcomes")
+    outcomes = write(page_outcomes(spark, base_dir, min_chars), f"{out}/url_outcomes")
     return outcomes.where(F.col("status") == "ok").select("url", "text", "n_chars")
 
 
-def page_outcomes(spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
-    """Every fetched url with ``status``: 'ok', 'too_short' or 'fetch_failed'."""
-    urls = attempts(spark, base_dir).select("url").distinct()
-    texts = page_texts(spark, base_dir).withColumn("n_chars", F.length("text"))
-    joined = urls.join(texts, "url", "left")
-    status = (
-        F.when(F.col("text").isNull(), F.lit("fetch_failed"))
-        .when(F.col("n_chars") < min_chars, F.lit("too_short"))
-        .otherwise(F.lit("ok"))
-    )
-    return joined.select("url", "n_chars", status.alias("status"))
-
-
 def duplicate_page_texts(spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
     """Texts shared by two or more urls' current pages (parked domains and copies)."""
     texts = page_texts(spark, base_dir).withColumn("n_chars", F.length("text")).where(F.col("n_chars") >= min_chars)

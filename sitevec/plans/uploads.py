@@ -12,7 +12,7 @@ from sitevec.functions.company import (
     website_host,
     website_id,
 )
-from sitevec.sources.csv_records import REQUIRED_COLUMNS, bound_records, file_headers, line_states, line_text, records
+from sitevec.sources.csv_records import REQUIRED_COLUMNS, bound_records, file_headers, line_text, records
 from sitevec.sources.events import file_arrivals
 from sitevec.operators.stage_tables import append, job_dir, write
 from sitevec.sources.tables import read_table
@@ -286,10 +286,3 @@ def catalog_change_preview(spark: SparkSession, base_dir: str) -> DataFrame:
         .alias("change"),
         changed.alias("changed_fields"),
     )
-
-
-def line_record_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every stored line with the first line of the record it belongs to (debugging aid)."""
-    return line_states(read_table(spark, base_dir, "csv_lines")).select(
-        "file_id", "line_no", "in_quote", "opens", "record_line"
-    )
