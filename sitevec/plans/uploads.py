@@ -145,23 +145,31 @@ def latest_company_per_website(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def companies_per_website(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records, files and distinct names per canonical website, with its share of all records."""
+def companies_per_website(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records, files and distinct names per canonical website, with its share of all records.
+
+    The per-website table is written once (``<out_dir>/per_website``); the total
+    comes from that small table, so the uploads are parsed only once.
+    """
+    out = job_dir(spark, "per-website", out_dir)
     recs = raw_records(spark, base_dir).select(
         "file_id", "company_name", normalize_website(F.col("company_website")).alias("company_website")
     )
-    per_site = recs.groupBy("company_website").agg(
-        F.count("*").alias("n_records"),
-        F.countDistinct("file_id").alias("n_files"),
-        F.countDistinct("company_name").alias("n_names"),
+    per_site = write(
+        recs.groupBy("company_website").agg(
+            F.count("*").alias("n_records"),
+            F.countDistinct("file_id").alias("n_files"),
+            F.countDistinct("company_name").alias("n_names"),
+        ),
+        f"{out}/per_website",
     )
-    total = recs.count()
+    total = per_site.agg(F.sum("n_records")).first()[0] or 0
     return per_site.select(
         "company_website",
         "n_records",
         "n_files",
         "n_names",
-        (F.col("n_records") / F.lit(total)).cast("double").alias("share"),
+        (F.col("n_records") / F.lit(max(total, 1))).cast("double").alias("share"),
     )
 
 
