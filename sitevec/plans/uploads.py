@@ -12,7 +12,7 @@ from sitevec.functions.company import (
     website_host,
     website_id,
 )
-from sitevec.sources.csv_records import REQUIRED_COLUMNS, bound_records, file_headers, line_text, records
+from sitevec.sources.csv_records import REQUIRED_COLUMNS, bind_records, bound_records, file_headers, line_text, records
 from sitevec.sources.events import file_arrivals
 from sitevec.operators.stage_tables import append, job_dir, write
 from sitevec.sources.tables import read_table
@@ -42,8 +42,19 @@ def clean(recs: DataFrame) -> DataFrame:
 
 def bad_header_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files whose header lacks a required column: ``file_id, header, missing``."""
-    headers = file_headers(records(read_table(spark, base_dir, "csv_lines")))
-    return headers.where(~F.col("header_ok")).select("file_id", "header", "missing")
+    return bad_headers_of(records(read_table(spark, base_dir, "csv_lines")))
+
+
+def bad_headers_of(recs: DataFrame) -> DataFrame:
+    return file_headers(recs).where(~F.col("header_ok")).select("file_id", "header", "missing")
+
+
+def parsed_once(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    """The parsed records of the uploads, written to ``<out>/records`` and read back.
+
+    Jobs that need both the header report and the records parse the files once.
+    """
+    return write(records(read_table(spark, base_dir, "csv_lines")), f"{out}/records")
 
 
 def csv_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,8 +63,9 @@ def csv_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     Files whose header lacks a required column are reported to ``<out_dir>/bad_headers``.
     """
     out = job_dir(spark, "csv-scan", out_dir)
-    write(bad_header_files(spark, base_dir), f"{out}/bad_headers")
-    return raw_records(spark, base_dir).select("file_id", "line_no", *RAW_FIELDS)
+    recs = parsed_once(spark, base_dir, out)
+    write(bad_headers_of(recs), f"{out}/bad_headers")
+    return bind_records(recs).select("file_id", "line_no", *RAW_FIELDS)
 
 
 def normalize_website_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,8 +120,10 @@ def clean_uploaded_files(spark: SparkSession, base_dir: str, out_dir: str | None
     (their JSON bodies to ``<out_dir>/scrape_queue``) and returned from there.
     """
     out = job_dir(spark, "clean-uploads", out_dir)
-    write(bad_header_files(spark, base_dir), f"{out}/bad_headers")
-    staged = write(clean_companies(spark, base_dir), f"{out}/scrape_stage")
+    recs = parsed_once(spark, base_dir, out)
+    write(bad_headers_of(recs), f"{out}/bad_headers")
+    cleaned = clean(bind_records(recs)).select("file_id", "line_no", "company_name", "company_website", "employee_size", "location")
+    staged = write(cleaned, f"{out}/scrape_stage")
     append(encode_bodies(staged), f"{out}/scrape_queue")
     return staged
 

@@ -193,14 +193,8 @@ def field_by_name(header: Column, fields: Column, name: str) -> Column:
     return F.when(from_end > 0, F.coalesce(F.get(fields, index.cast("int")), F.lit(""))).otherwise(F.lit(""))
 
 
-def bound_records(lines: DataFrame, block_lines: int = BLOCK_LINES, keep_bad_headers: bool = False) -> DataFrame:
-    """Data records bound by their file's header.
-
-    Returns ``file_id, line_no, n_lines, n_fields, n_header, header_ok`` and the
-    four raw company fields ('' when empty or missing).  Files whose header
-    lacks a required column are dropped unless ``keep_bad_headers``.
-    """
-    recs = records(lines, block_lines)
+def bind_records(recs: DataFrame, keep_bad_headers: bool = False) -> DataFrame:
+    """Data records of parsed ``recs`` bound by their file's header (see bound_records)."""
     headers = file_headers(recs)
     data = recs.join(headers, "file_id").where(F.col("line_no") != F.col("header_line"))
     if not keep_bad_headers:
@@ -214,3 +208,13 @@ def bound_records(lines: DataFrame, block_lines: int = BLOCK_LINES, keep_bad_hea
         "header_ok",
         *[field_by_name(F.col("header"), F.col("fields"), c).alias(c) for c in REQUIRED_COLUMNS],
     )
+
+
+def bound_records(lines: DataFrame, block_lines: int = BLOCK_LINES, keep_bad_headers: bool = False) -> DataFrame:
+    """Data records bound by their file's header.
+
+    Returns ``file_id, line_no, n_lines, n_fields, n_header, header_ok`` and the
+    four raw company fields ('' when empty or missing).  Files whose header
+    lacks a required column are dropped unless ``keep_bad_headers``.
+    """
+    return bind_records(records(lines, block_lines), keep_bad_headers)
