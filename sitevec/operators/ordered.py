@@ -68,3 +68,33 @@ def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str], p
         *[F.when(from_slice_before, F.col("_before")[c]).otherwise(F.col(prefix + c)).alias(prefix + c) for c in carry],
     )
     return patched
+
+
+def row_number(df: DataFrame, order: list[str], name: str = "row_number") -> DataFrame:
+    """Adds ``name``: 1, 2, ... over the whole table in ``order`` (which must break every tie).
+
+    A window without partitions would sort the table in one task.  Here the
+    table is range-partitioned on ``order``, rows are numbered inside each
+    slice, and each slice adds the row counts of the slices before it (one
+    row per partition, so a bounded broadcast).
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
+    sliced = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    out_schema = T.StructType(list(sliced.schema.fields) + [T.StructField("_local", T.LongType())])
+
+    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = 0
+        for pdf in batches:
+            pdf["_local"] = range(seen + 1, seen + len(pdf) + 1)
+            seen += len(pdf)
+            yield pdf
+
+    numbered = sliced.mapInPandas(local, out_schema)
+    counts = sliced.groupBy("_pid").agg(F.count("*").alias("_n"))
+    offsets = counts.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("_pid", "_offset")
+    joined = numbered.join(F.broadcast(offsets), "_pid")
+    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitevec.operators.ordered import row_number
 from sitevec.sources.events import decoded_events, file_arrivals
 from sitevec.sources.tables import read_table
 
@@ -27,17 +28,18 @@ def file_event_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 def upload_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each announced CSV file once, ranked by its first creation event (ties by lower file_id).
 
-    The rank is a window over the manifest, which holds one row per file.
+    The rank is a distributed row number (range slices plus offsets), so the
+    manifest is never sorted in one task.
     """
     arrivals = file_arrivals(upload_events(spark, base_dir), csv_only=True)
-    order = Window.orderBy("arrived_at", "file_id")
-    return arrivals.select(
+    ranked = row_number(arrivals, ["arrived_at", "file_id"], "arrival_rank")
+    return ranked.select(
         "file_id",
         "bucket",
         "object_key",
         F.col("arrived_at").alias("first_event_time"),
         "n_events",
-        F.row_number().over(order).alias("arrival_rank"),
+        "arrival_rank",
     )
 
 

@@ -41,3 +41,16 @@ def test_previous_row_across_slices_matches_window(spark):
     w = Window.partitionBy("k").orderBy("t")
     expect = sorted(map(tuple, df.select("k", "t", F.lag("v").over(w), F.lag("t").over(w)).collect()))
     assert got == expect
+
+
+def test_distributed_row_number_matches_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from sitevec.operators.ordered import row_number
+
+    data = [(i % 17, i) for i in range(500)]
+    df = spark.createDataFrame(data, "a int, b int").repartition(5)
+    got = sorted(map(tuple, row_number(df, ["a", "b"], "rn").select("a", "b", "rn").collect()))
+    expect = sorted(map(tuple, df.select("a", "b", F.row_number().over(Window.orderBy("a", "b")).alias("rn")).collect()))
+    assert got == expect
