@@ -567,3 +567,9 @@ QUERIES: dict[str, str] = {
 }
 
 QUERIES["stream_catalog_upsert"] = QUERIES["catalog_company_metadata"].replace("AS from_batch", "AS from_stream")
+
+QUERIES["stream_vector_upsert"] = (
+    "WITH upserted AS (" + QUERIES["index_company_vectors"] + ")\n"
+    "SELECT id, vector, {'company_name': company_name, 'company_website': company_website,"
+    " 'employee_size': employee_size, 'location': location} AS metadata, from_batch AS from_stream FROM upserted"
+)

@@ -118,3 +118,28 @@ def test_token_budget_report(spark, scale):
     expect = (len(counts), sum(counts), max(counts), len(over), sum(over), sum(counts) - sum(over))
     got = tuple(messages.token_budget_report(spark, base).collect()[0])
     assert got == expect
+
+
+def test_message_encode_round_trips(spark):
+    from sitevec.plans import uploads
+
+    base = data_dir("odd")
+    bodies = {(r.file_id, r.line_no): json.loads(r.body) for r in uploads.message_encode(spark, base).collect()}
+    records = {
+        (r.file_id, r.line_no): r.asDict()
+        for r in uploads.clean_companies(spark, base).collect()
+    }
+    assert bodies.keys() == records.keys()
+    for key, body in bodies.items():
+        assert sorted(body) == ["company_name", "company_website", "employee_size", "location"]
+        assert all(body[k] == records[key][k] for k in body)
+
+
+def test_distinct_websites_estimate_within_two_percent(spark):
+    from sitevec.plans import uploads
+
+    base = data_dir("sf0.1")
+    row = uploads.distinct_websites_approx(spark, base).collect()[0]
+    exact = uploads.clean_companies(spark, base).select("company_website").distinct().count()
+    assert row.n_records == uploads.clean_companies(spark, base).count()
+    assert abs(row.n_websites - exact) <= 0.02 * exact
