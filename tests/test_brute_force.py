@@ -143,3 +143,17 @@ def test_distinct_websites_estimate_within_two_percent(spark):
     exact = uploads.clean_companies(spark, base).select("company_website").distinct().count()
     assert row.n_records == uploads.clean_companies(spark, base).count()
     assert abs(row.n_websites - exact) <= 0.02 * exact
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_outcomes(spark, scale):
+    base = data_dir(scale)
+    texts = py_texts(base)
+    urls = {f["url"] for f in pq.read_table(f"{base}/page_fetches.parquet").to_pylist()}
+    expect = []
+    for url in urls:
+        text = texts.get(url)
+        status = "fetch_failed" if text is None else ("too_short" if len(text) < 100 else "ok")
+        expect.append((url, text, None if text is None else len(text), status))
+    got = sorted((tuple(r) for r in pages.page_outcomes(spark, base).collect()), key=repr)
+    assert got == sorted(expect, key=repr)
