@@ -44,6 +44,15 @@ def quarantine(messages: DataFrame, path: str) -> None:
     append(rejected(decode(distinct_messages(messages))), path)
 
 
+def decoded_once(spark: SparkSession, base_dir: str, queue: str, out: str) -> DataFrame:
+    """One queue's distinct messages decoded once, written to ``<out>/decoded`` and read back.
+
+    Both the quarantine and the upsert read this table, so bodies are parsed once.
+    """
+    msgs = queue_messages(spark, base_dir).where(F.col("queue") == queue)
+    return write(decode(distinct_messages(msgs)), f"{out}/decoded")
+
+
 def dead_letter_messages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Messages that cannot be decoded for their stage, with the reason and raw body.
 
@@ -207,9 +216,11 @@ def index_company_vectors(spark: SparkSession, base_dir: str, out_dir: str | Non
     invalid index messages to ``<out_dir>/quarantine``.
     """
     out = job_dir(spark, "index-vectors", out_dir)
-    index_queue = queue_messages(spark, base_dir).where(F.col("queue") == "index")
-    quarantine(index_queue, f"{out}/quarantine")
-    msgs = index_messages(spark, base_dir).withColumnRenamed("embeddings", "vector")
+    decoded = decoded_once(spark, base_dir, "index", out)
+    append(rejected(decoded), f"{out}/quarantine")
+    msgs = decoded.where(F.col("reason").isNull()).select(
+        website_id(F.col("company_website")).alias("id"), "sent_at", "message_id", F.col("embeddings").alias("vector"), *META_FIELDS
+    )
     batch = write(_winners(msgs, ["vector", *META_FIELDS]), f"{out}/batch")
     append(batch.select("id", *META_FIELDS), f"{out}/catalog_stage")
     stored = read_table(spark, base_dir, "index_vectors").select(
@@ -225,9 +236,9 @@ def catalog_company_metadata(spark: SparkSession, base_dir: str, out_dir: str |
     and the invalid catalog messages to ``<out_dir>/quarantine``.
     """
     out = job_dir(spark, "catalog", out_dir)
-    quarantine(queue_messages(spark, base_dir).where(F.col("queue") == "catalog"), f"{out}/quarantine")
-    msgs = valid_messages(queue_messages(spark, base_dir), "catalog")
-    batch = _winners(msgs, META_FIELDS)
+    decoded = decoded_once(spark, base_dir, "catalog", out)
+    append(rejected(decoded), f"{out}/quarantine")
+    batch = _winners(decoded.where(F.col("reason").isNull()), META_FIELDS)
     stored = read_table(spark, base_dir, "catalog_rows").select("id", *META_FIELDS)
     return write(upsert(stored, batch, "id"), f"{out}/metadata_store")
 
