@@ -254,6 +254,35 @@ def upsert_metadata(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return write(upsert(stored, batch, "id"), f"{out}/metadata_store")
 
 
+def _scrape_classified(spark: SparkSession, base_dir: str, min_chars: int) -> DataFrame:
+    """Each distinct scrape-queue message with its decoded record, page text and ``status``."""
+    decoded = decode(distinct_messages(queue_messages(spark, base_dir).where(F.col("queue") == "scrape"))).drop("scraped_text")
+    texts = page_texts(spark, base_dir).select(F.col("url").alias("company_website"), F.col("text").alias("scraped_text"))
+    joined = decoded.join(texts, "company_website", "left")
+    status = (
+        F.when(F.col("reason").isNotNull(), F.lit("bad_message"))
+        .when(F.col("scraped_text").isNull(), F.lit("fetch_failed"))
+        .when(F.length("scraped_text") < min_chars, F.lit("too_short"))
+        .otherwise(F.lit("scraped"))
+    )
+    return joined.select("message_id", "queue", "deliveries", "body", "reason", *META_FIELDS, "scraped_text", status.alias("status"))
+
+
+def scrape_outcomes(spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
+    """Per distinct scrape-queue message, what the scrape stage did with it.
+
+    ``status`` is 'bad_message' (with the decoding ``reason``), 'fetch_failed'
+    (no stored page with a body for the website), 'too_short' (page text under
+    ``min_chars`` code points) or 'scraped'; ``n_chars`` is the text length
+    when a page exists. The drop log behind the scrape stage's filter.
+    """
+    classified = _scrape_classified(spark, base_dir, min_chars)
+    return classified.select(
+        "message_id", "deliveries", "company_website", "reason",
+        F.length("scraped_text").alias("n_chars"), "status",
+    )
+
+
 def scrape_company_pages(
     spark: SparkSession, base_dir: str, min_chars: int = MIN_TEXT_CHARS, out_dir: str | None = None
 ) -> DataFrame:
@@ -265,19 +294,7 @@ def scrape_company_pages(
     table ``<out_dir>/embed_stage``, from which they are returned.
     """
     out = job_dir(spark, "scrape", out_dir)
-    decoded = decode(distinct_messages(queue_messages(spark, base_dir).where(F.col("queue") == "scrape"))).drop("scraped_text")
-    texts = page_texts(spark, base_dir).select(F.col("url").alias("company_website"), F.col("text").alias("scraped_text"))
-    joined = decoded.join(texts, "company_website", "left")
-    status = (
-        F.when(F.col("reason").isNotNull(), F.lit("bad_message"))
-        .when(F.col("scraped_text").isNull(), F.lit("fetch_failed"))
-        .when(F.length("scraped_text") < min_chars, F.lit("too_short"))
-        .otherwise(F.lit("scraped"))
-    )
-    outcomes = write(
-        joined.select("message_id", "queue", "deliveries", "body", "reason", *META_FIELDS, "scraped_text", status.alias("status")),
-        f"{out}/outcomes",
-    )
+    outcomes = write(_scrape_classified(spark, base_dir, min_chars), f"{out}/outcomes")
     append(rejected(outcomes), f"{out}/quarantine")
     scraped = outcomes.where(F.col("status") == "scraped").select("message_id", *META_FIELDS, "scraped_text")
     return write(scraped, f"{out}/embed_stage")

@@ -77,6 +77,35 @@ def test_scrape_company_pages(spark, scale):
     assert got == sorted(expect)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scrape_outcomes(spark, scale):
+    base = data_dir(scale)
+    texts = py_texts(base)
+    seen = {}
+    for m in pq.read_table(f"{base}/queue_messages.parquet").to_pylist():
+        if m["queue"] == "scrape":
+            seen[m["message_id"]] = m["body"]
+    fields = ["company_name", "company_website", "employee_size", "location"]
+    expect = []
+    for mid, body in seen.items():
+        try:
+            obj = json.loads(body)
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict) or not all(isinstance(obj.get(k), str) for k in fields):
+            expect.append((mid, "bad_message", None))
+            continue
+        text = texts.get(obj["company_website"])
+        if text is None:
+            expect.append((mid, "fetch_failed", None))
+        else:
+            expect.append((mid, "too_short" if len(text) < 100 else "scraped", len(text)))
+    rows = messages.scrape_outcomes(spark, base).collect()
+    got = sorted((r["message_id"], r["status"], r["n_chars"]) for r in rows)
+    assert got == sorted(expect, key=lambda t: (t[0], t[1], t[2] or 0))
+    assert all((r["reason"] is not None) == (r["status"] == "bad_message") for r in rows)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_usable_company_websites(spark, scale):
     base = data_dir(scale)
