@@ -138,19 +138,44 @@ def embedding_response_audit(spark: SparkSession, base_dir: str, model_dims: int
     )
 
 
-def embedding_drift(spark: SparkSession, base_dir: str, dims: int = STORED_DIMS) -> DataFrame:
-    """Cosine between consecutive usable responses of each website, in stored form.
-
-    Consecutive responses are found by a range-partitioned scan (with_previous),
-    so a website with a large share of all responses is split over many tasks.
-    """
+def _consecutive_cosines(spark: SparkSession, base_dir: str, dims: int) -> DataFrame:
+    """Each usable response paired with the previous one of its website, both models and the cosine."""
     res = responses(spark, base_dir).where(usable(F.col("embedding")))
-    formed = with_stored_form(res.select("response_id", "website", "created_at", "embedding"), dims=dims)
-    formed = formed.select("website", "created_at", "response_id", "vector", l2_norm(F.col("vector")).alias("own_norm"))
-    paired = with_previous(formed, "website", ["created_at", "response_id"], ["response_id", "vector", "own_norm"])
+    formed = with_stored_form(res.select("response_id", "website", "model", "created_at", "embedding"), dims=dims)
+    formed = formed.select("website", "created_at", "response_id", "model", "vector", l2_norm(F.col("vector")).alias("own_norm"))
+    paired = with_previous(formed, "website", ["created_at", "response_id"], ["response_id", "model", "vector", "own_norm"])
     paired = paired.where(F.col("prev_response_id").isNotNull())
     same_len = F.size("vector") == F.size("prev_vector")
     cosine = F.when(
         (F.col("own_norm") == 0) | (F.col("prev_own_norm") == 0) | ~same_len, F.lit(None).cast("double")
     ).otherwise(dot(F.col("vector"), F.col("prev_vector")) / (F.col("own_norm") * F.col("prev_own_norm")))
-    return paired.select("website", "response_id", "prev_response_id", cosine.alias("cosine"))
+    return paired.select("website", "response_id", "prev_response_id", "prev_model", "model", cosine.alias("cosine"))
+
+
+def embedding_drift(spark: SparkSession, base_dir: str, dims: int = STORED_DIMS) -> DataFrame:
+    """Cosine between consecutive usable responses of each website, in stored form.
+
+    Consecutive responses are found by a range-partitioned scan (with_previous),
+    so a website with a large share of all responses is split over many tasks.
+    """
+    pairs = _consecutive_cosines(spark, base_dir, dims)
+    return pairs.select("website", "response_id", "prev_response_id", "cosine")
+
+
+def embedding_drift_by_model(spark: SparkSession, base_dir: str, dims: int = STORED_DIMS) -> DataFrame:
+    """Drift of stored-form vectors between consecutive responses, per (previous model, model).
+
+    Pairs across a model change show how far a new model version moves a
+    website's vector; pairs within one model show its run-to-run drift.
+    ``n_scored`` counts pairs with a defined cosine (no zero vector, same
+    length); the cosine statistics are over those. The grouping has one key
+    per model pair and combines map-side before its shuffle.
+    """
+    pairs = _consecutive_cosines(spark, base_dir, dims)
+    return pairs.groupBy("prev_model", "model").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count("cosine").alias("n_scored"),
+        F.avg("cosine").alias("mean_cosine"),
+        F.min("cosine").alias("min_cosine"),
+        F.countDistinct("website").alias("n_websites"),
+    )

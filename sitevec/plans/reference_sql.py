@@ -350,6 +350,24 @@ QUERIES: dict[str, str] = {
                CASE WHEN nv = 0 OR pnv = 0 OR len(v) <> len(pv) THEN NULL
                     ELSE list_sum(list_transform(list_zip(v, pv), lambda p: p[1] * p[2])) / (nv * pnv) END AS cosine
         FROM paired WHERE prev_response_id IS NOT NULL""",
+    "embedding_drift_by_model": """
+        WITH formed AS (
+            SELECT response_id, website, model, created_at, list_slice(CAST(embedding AS DOUBLE[]), 1, 256) AS short
+            FROM embedding_responses WHERE embedding IS NOT NULL AND len(embedding) > 0),
+        normed AS (SELECT *, sqrt(list_sum(list_transform(short, lambda x: x * x))) AS n0 FROM formed),
+        unit AS (SELECT *, CASE WHEN n0 = 0 THEN short ELSE list_transform(short, lambda x: x / n0) END AS v FROM normed),
+        with_norm AS (SELECT *, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS nv FROM unit),
+        paired AS (
+            SELECT website, response_id, model, v, nv, lag(model) OVER w AS prev_model,
+                   lag(response_id) OVER w AS prev_response_id, lag(v) OVER w AS pv, lag(nv) OVER w AS pnv
+            FROM with_norm WINDOW w AS (PARTITION BY website ORDER BY created_at, response_id)),
+        scored AS (SELECT website, prev_model, model,
+               CASE WHEN nv = 0 OR pnv = 0 OR len(v) <> len(pv) THEN NULL
+                    ELSE list_sum(list_transform(list_zip(v, pv), lambda p: p[1] * p[2])) / (nv * pnv) END AS cosine
+        FROM paired WHERE prev_response_id IS NOT NULL)
+        SELECT prev_model, model, count(*) AS n_pairs, count(cosine) AS n_scored, avg(cosine) AS mean_cosine,
+               min(cosine) AS min_cosine, count(DISTINCT website) AS n_websites
+        FROM scored GROUP BY prev_model, model""",
     "website_id": """
         SELECT 'catalog' AS source, id, company_website AS website, sha256(company_website) AS computed_id,
                coalesce(sha256(company_website) = id, false) AS matches FROM catalog_rows
