@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,7 +48,11 @@ class ByteBpe:
         for content, number in self.special.items():
             self.bytes[number] = content.encode()
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.longest = max(map(len, self.number))
+        #: length of the longest token by its first four bytes
+        self.reach: dict[bytes, int] = {}
+        for token in sorted(self.number, key=len):
+            if len(token) > 3:
+                self.reach[token[:4]] = len(token)
         #: rank of each merge, its halves by the token made, and the token by its halves
         self.rank = np.full(size, -1, dtype=np.int64)
         self.left, self.right = np.arange(size), np.arange(size)
@@ -67,7 +72,8 @@ class ByteBpe:
         #: tokens that merging their own bytes does not give; a proposal that uses one is never accepted
         alone = self.merged(list(self.number))
         self.unreachable = [i for i, tokens in zip(self.number.values(), alone) if len(tokens) != 1]
-        self.words: dict[str, np.ndarray] = {}
+        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
 
     def merged(self, words: list[bytes]) -> list[np.ndarray]:
         """Exact merging of many words at once: in each, join the pair of lowest rank until none is left."""
@@ -106,10 +112,13 @@ class ByteBpe:
 
     def propose(self, data: bytes) -> list[int]:
         """Cut a word greedily into the longest tokens."""
+        if (whole := self.number.get(data)) is not None:
+            return [whole]
         tokens, start, end = [], 0, len(data)
+        number_of, reach = self.number.get, self.reach.get
         while start < end:
-            stop = min(end, start + self.longest)
-            while (number := self.number.get(data[start:stop])) is None:
+            stop = min(end, start + reach(data[start : start + 4], 3))
+            while (number := number_of(data[start:stop])) is None:
                 stop -= 1
             tokens.append(number)
             start = stop
@@ -150,29 +159,49 @@ class ByteBpe:
         fits = self.compatible(flat[:-1][inner], flat[1:][inner])
         failed = np.unique(np.append(owner[1:][inner][~fits], owner[np.isin(flat, self.unreachable)]))
         for i, tokens in zip(failed.tolist(), self.merged([data[i] for i in failed.tolist()])):
-            proposed[i] = tokens
-        for word, tokens in zip(words, proposed):
-            self.words[word] = np.asarray(tokens, dtype="<u4").tobytes()
+            proposed[i] = tokens.tolist()
+        self.words.update(zip(words, (array("I", tokens).tobytes() for tokens in proposed)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text, as little-endian unsigned 32-bit numbers."""
-        cut: list[list[str]] = []
-        for text in texts:
-            if self.cut_special and any(s in text for s in self.special):
-                pieces = []
-                for part in self.cut_special.split(text):
-                    pieces += [part] if part in self.special else PIECES.findall(part)
-            else:
-                pieces = PIECES.findall(text)
-            cut.append(pieces)
-        if len(self.words) > REMEMBERED:
+        """Token ids of each text, as little-endian unsigned 32-bit numbers.
+
+        A single space between other characters always starts a piece, so what stands between such
+        spaces is encoded once and remembered.  Texts with other runs of white space at a space, or
+        with a special token, are cut as a whole.
+        """
+        if len(self.chunks) > REMEMBERED or len(self.words) > REMEMBERED:
+            self.chunks.clear()
             self.words.clear()
-        for content, number in self.special.items():
-            self.words[content] = np.array([number], dtype="<u4").tobytes()
-        new = list(set().union(*cut).difference(self.words)) if cut else []
-        if new:
-            self.learn(new)
-        return [b"".join(map(self.words.__getitem__, pieces)) for pieces in cut]
+        self.words.update((content, array("I", [number]).tobytes()) for content, number in self.special.items())
+        plain, cut = {}, {}
+        for i, text in enumerate(texts):
+            first, *rest = text.split(" ")
+            if first != first.strip() or not first or any(content in text for content in self.special):
+                cut[i] = self.pieces(text)
+            else:
+                plain[i], cut[i] = rest, PIECES.findall(first)
+        new = {c: PIECES.findall(" " + c) for c in set().union(*plain.values()).difference(self.chunks)}
+        bare = {c for c in new if not c or c != c.strip()}
+        if bare:
+            for i in [i for i, chunks in plain.items() if not bare.isdisjoint(chunks)]:
+                del plain[i]
+                cut[i] = PIECES.findall(texts[i])
+        missing = set().union(*new.values(), *cut.values()).difference(self.words)
+        if missing:
+            self.learn(list(missing))
+        word = self.words.__getitem__
+        self.chunks.update((c, b"".join(map(word, pieces))) for c, pieces in new.items() if c not in bare)
+        chunk = self.chunks.__getitem__
+        return [b"".join([*map(word, cut[i]), *map(chunk, plain.get(i, ()))]) for i in range(len(texts))]
+
+    def pieces(self, text: str) -> list[str]:
+        """Cut a text into the words that are merged on their own, and special tokens."""
+        if not any(content in text for content in self.special):
+            return PIECES.findall(text)
+        found = []
+        for part in self.cut_special.split(text):
+            found += [part] if part in self.special else PIECES.findall(part)
+        return found
 
     def decode(self, ids: bytes) -> str:
         """The text that token ids stand for; bytes that are no valid UTF-8 become replacement characters."""
