@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitevec.llm.frames import table, with_python
+from sitevec.llm.word_hashes import shingle_hashes, word_hashes
 
 #: Texts with fewer words fail, as do texts in which repeated windows hold over a fifth of the words.
 LEAST_WORDS = 10
 REPEATED_PERCENT = 20
 WINDOW = 5
-#: A document stays if at least this share of its word characters lies in content lines.
+#: A document stays if at least this share of its words, in bytes, lies in content lines.
 CONTENT_SHARE = 0.5
 #: Labelled documents that the CRF is fitted on, those with the smallest hash of their id.
 TRAINING_DOCUMENTS = 600
 STEPS, RATE, PENALTY = 150, 0.5, 1e-3
 
-SYMBOLS = re.compile(r"[#*$%&|<>]")
-WHITE = str.maketrans("", "", " \t\n\r\x0b\f")
+SYMBOLS = "#*$%&|<>"
+WHITE = " \t\n\r\x0b\f"
 SYMBOL_BYTES = np.isin(np.arange(256), list(b"#*$%&|<>!=+_{}[]\\^~`@"))
 UPPER_BYTES = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 DIGIT_BYTES = np.isin(np.arange(256), list(b"0123456789"))
@@ -32,48 +32,35 @@ _CLASSES = np.stack([SYMBOL_BYTES, UPPER_BYTES, DIGIT_BYTES], axis=1).astype(flo
 LINE_FEATURES = 9
 
 
-def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
-    """Words that lie in a run of ``window`` words found twice or more in the text, the first included."""
-    n = len(words) - window + 1
-    if n < 2:
+def repeated_words(words: np.ndarray, window: int = WINDOW) -> int:
+    """Words, given by their hashes, in a run of ``window`` words found twice or more, the first included."""
+    runs = shingle_hashes(words, window)
+    ordered = np.sort(runs)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
         return 0
-    seen: dict[bytes, int] = {}
-    ids = np.fromiter((seen.setdefault(w, len(seen)) for w in words), np.int64, len(words))
-    run, size = ids[:n].copy(), len(seen)
-    for k in range(1, window):
-        if size * len(seen) >= 1 << 62:
-            distinct, run = np.unique(run, return_inverse=True)
-            size = len(distinct)
-        run = run * len(seen) + ids[k : k + n]
-        size *= len(seen)
-    order = np.argsort(run, kind="stable")
-    same = run[order][1:] == run[order][:-1]
-    if not same.any():
-        return 0
-    again = np.zeros(n, dtype=bool)
-    again[order[1:][same]] = True
-    again[order[:-1][same]] = True
+    again = np.isin(runs, twice)
     edges = np.zeros(len(words) + 1, dtype=np.int64)
-    edges[:n] += again
-    edges[window : window + n] -= again
+    edges[: len(runs)] += again
+    edges[window:] -= again
     return int((np.cumsum(edges)[:-1] > 0).sum())
 
 
 def base_numbers(text: str) -> tuple[int, int, int, int, int]:
     """Words, their characters, symbols, repeated lines and repeated words of a whole text."""
-    words = text.encode().split()
-    lines = [line for line in text.split("\n") if line.translate(WHITE)]
+    words = word_hashes(text.encode())
+    lines = [line for line in text.split("\n") if line.strip(WHITE)]
     return (
         len(words),
-        len(text.translate(WHITE)),
-        len(SYMBOLS.findall(text)),
+        len(text) - sum(map(text.count, WHITE)),
+        sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_words(words),
     )
 
 
 def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """For each line with a word: its description, and its number of word characters."""
+    """For each line with a word: its description, and the bytes of its words."""
     rows, weights, seen = [], [], set()
     for line in text.split("\n"):
         data = line.encode()
@@ -95,7 +82,7 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
                 float(data.rstrip()[-1:] in b".!?"),
             )
         )
-        weights.append(len(line.translate(WHITE)))
+        weights.append(size)
         seen.add(line)
     return np.array(rows).reshape(-1, LINE_FEATURES), np.array(weights, dtype=np.int64)
 
@@ -121,7 +108,7 @@ class LineModel:
         return np.array(labels[::-1])
 
     def content_share(self, text: str) -> float:
-        """The share of a text's word characters that lies in content lines."""
+        """The share of a text's words, in bytes, that lies in content lines."""
         rows, weights = line_features(text)
         return float(weights[self.decode(rows) == 1].sum() / weights.sum()) if len(rows) else 0.0
 
@@ -214,7 +201,7 @@ def line_rules(docs: DataFrame, model: LineModel) -> DataFrame:
     """Base numbers of every whole text, and whether the document stays.
 
     ``base_failed`` marks texts with under LEAST_WORDS words or too many repeated words; the others stay
-    if the model finds enough of their characters in content lines.  A null text counts as empty; rows
+    if the model finds enough of their text in content lines.  A null text counts as empty; rows
     with a repeated id keep a row each; other columns are not read.
     """
     docs = with_python(docs)
