@@ -151,7 +151,8 @@ def _draws(
     ).withColumn("turn", F.expr("index div blocks"))
     permuted: Column = (F.col("index") % F.col("blocks") * F.col("factor") + F.col("shift")) % F.col("blocks")
     slots = slots.join(F.broadcast(turns), ["number", "turn"]).select("shard", "number", "slot", permuted.alias("block"))
-    return packed.join(slots, ["number", "block"]).select("at", "shard", "slot", "skip", "n_words")
+    # the planner can't foresee how many slots the small plan unfolds into, and would broadcast them
+    return packed.join(slots.hint("merge"), ["number", "block"]).select("at", "shard", "slot", "skip", "n_words")
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
