@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def latest_by_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
@@ -44,14 +45,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark, root: str, schema) -> DataFrame:
     """All batches written under ``root`` (with their ``batch_id``), or no rows yet."""
-    import os
-
-    from pyspark.sql import types as T
-
-    local = root.startswith("/") or root.startswith("file:")
-    if local and not os.path.isdir(root.removeprefix("file:")):
-        return spark.createDataFrame([], T.StructType(list(schema.fields)).add("batch_id", T.IntegerType()))
-    return spark.read.schema(T.StructType(list(schema.fields)).add("batch_id", T.IntegerType())).parquet(root)
+    full = T.StructType(list(schema.fields)).add("batch_id", T.IntegerType())
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(root)
 
 
 def versioned_current(base: DataFrame, updates: DataFrame, key: str, order: list[str], flag: str) -> DataFrame:

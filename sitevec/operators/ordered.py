@@ -1,24 +1,25 @@
-"""The previous row of the same key in a given order, without sending a key to one task.
+"""Previous rows and row numbers in a given order, without sending a key or the table to one task.
 
-A window partitioned by key sorts all rows of a key in one task, so one key
-holding a large share of the table stalls a job.  Instead the table is
-range-partitioned on (key, order): every task receives a contiguous slice of
-the sorted table, finds each row's predecessor inside its slice, and the first
-row of a slice takes its predecessor from the last row of the slice before.
-That boundary table has one row per partition, so its size is bounded by the
-partition count and it is safe to broadcast.
+A window partitioned by key sorts all rows of a key in one task, and a window without partitions sorts
+the whole table there.  Instead the table is range-partitioned on the order once and written to the
+checkpoint folder, so every later step sees the same slices.  Each slice is handled on its own; what it
+needs from the slices before it is one row per slice, small enough to broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sitevec.session import ship_package
+from sitevec.session import shared_dir
+
+
+def _slices(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` range-partitioned on ``order``, with the slice of each row in ``_slice``, computed once."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
+    return df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
 
 
 def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str], prefix: str = "prev_") -> DataFrame:
@@ -26,75 +27,24 @@ def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str], p
 
     The first row of each key gets nulls.  ``order`` must break every tie.
     """
-    spark = df.sparkSession
-    ship_package(spark)
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
-    sorted_rows = df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
-    sliced = sorted_rows.withColumn("_pid", F.spark_partition_id())
-    fields = list(sliced.schema.fields)
-    out_schema = T.StructType(
-        fields
-        + [T.StructField(prefix + c, sliced.schema[c].dataType) for c in carry]
-        + [T.StructField("_first", T.BooleanType())]
-    )
-
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        first_done = False
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            keys = pdf[key].tolist()
-            prev_keys = [None if last is None else last[key]] + keys[:-1]
-            for c in carry:
-                values = pdf[c].tolist()
-                prev_vals = [None if last is None else last[c]] + values[:-1]
-                pdf[prefix + c] = [p if pk == k else None for p, pk, k in zip(prev_vals, prev_keys, keys)]
-            flags = [False] * len(pdf)
-            if not first_done:
-                flags[0] = True
-                first_done = True
-            pdf["_first"] = flags
-            last = pdf.iloc[-1][[key, *carry]].to_dict()
-            yield pdf
-
-    local_rows = sliced.mapInPandas(local, out_schema)
-    lasts = sliced.groupBy("_pid").agg(F.max_by(F.struct(key, *carry), F.struct(key, *order)).alias("_last"))
-    before = lasts.withColumn("_before", F.lag("_last").over(Window.orderBy("_pid"))).select("_pid", "_before")
-    joined = local_rows.join(F.broadcast(before), "_pid", "left")
-    from_slice_before = F.col("_first") & (F.col("_before")[key] == F.col(key))
-    patched = joined.select(
-        *[c.name for c in fields if c.name != "_pid"],
-        *[F.when(from_slice_before, F.col("_before")[c]).otherwise(F.col(prefix + c)).alias(prefix + c) for c in carry],
+    sliced = _slices(df, [key, *order])
+    row = F.struct(key, *carry)
+    lasts = sliced.groupBy("_slice").agg(F.max_by(row, F.struct(key, *order)).alias("_last"))
+    before = lasts.select("_slice", F.lag("_last").over(Window.orderBy("_slice")).alias("_before"))
+    here = F.lag(row).over(Window.partitionBy("_slice").orderBy(key, *order))
+    found = sliced.withColumn("_previous", here).join(F.broadcast(before), "_slice")
+    previous = F.coalesce("_previous", "_before")
+    return found.select(
+        *df.columns, *[F.when(previous[key] == F.col(key), previous[c]).alias(prefix + c) for c in carry]
     )
-    return patched
 
 
 def row_number(df: DataFrame, order: list[str], name: str = "row_number") -> DataFrame:
-    """Adds ``name``: 1, 2, ... over the whole table in ``order`` (which must break every tie).
-
-    A window without partitions would sort the table in one task.  Here the
-    table is range-partitioned on ``order``, rows are numbered inside each
-    slice, and each slice adds the row counts of the slices before it (one
-    row per partition, so a bounded broadcast).
-    """
-    spark = df.sparkSession
-    ship_package(spark)
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
-    sliced = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
-    out_schema = T.StructType(list(sliced.schema.fields) + [T.StructField("_local", T.LongType())])
-
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        for pdf in batches:
-            pdf["_local"] = range(seen + 1, seen + len(pdf) + 1)
-            seen += len(pdf)
-            yield pdf
-
-    numbered = sliced.mapInPandas(local, out_schema)
-    counts = sliced.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_pid", "_offset")
-    joined = numbered.join(F.broadcast(offsets), "_pid")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")
+    """Adds ``name``: 1, 2, ... over the whole table in ``order`` (which must break every tie)."""
+    sliced = _slices(df, order)
+    ahead = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    counts = sliced.groupBy("_slice").agg(F.count("*").alias("_n"))
+    offsets = counts.select("_slice", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    numbered = sliced.withColumn("_local", local).join(F.broadcast(offsets), "_slice")
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name))

@@ -257,7 +257,9 @@ def upsert_metadata(spark: SparkSession, base_dir: str, out_dir: str | None = No
 def _scrape_classified(spark: SparkSession, base_dir: str, min_chars: int) -> DataFrame:
     """Each distinct scrape-queue message with its decoded record, page text and ``status``."""
     decoded = decode(distinct_messages(queue_messages(spark, base_dir).where(F.col("queue") == "scrape"))).drop("scraped_text")
-    texts = page_texts(spark, base_dir).select(F.col("url").alias("company_website"), F.col("text").alias("scraped_text"))
+    texts = page_texts(spark, base_dir, decoded.select("company_website")).select(
+        F.col("url").alias("company_website"), F.col("text").alias("scraped_text")
+    )
     joined = decoded.join(texts, "company_website", "left")
     status = (
         F.when(F.col("reason").isNotNull(), F.lit("bad_message"))

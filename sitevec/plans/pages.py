@@ -43,9 +43,15 @@ def latest_pages(fetches: DataFrame) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per url, the collapsed text of its current page (null when the page has no body)."""
-    pages = latest_pages(read_table(spark, base_dir, "page_fetches"))
+def page_texts(spark: SparkSession, base_dir: str, urls: DataFrame | None = None) -> DataFrame:
+    """Per url, the collapsed text of its current page (null when the page has no body).
+
+    With ``urls``, a table of one column, only the pages of those urls are read and parsed.
+    """
+    fetches = read_table(spark, base_dir, "page_fetches")
+    if urls is not None:
+        fetches = fetches.join(urls.toDF("url").distinct(), "url", "left_semi")
+    pages = latest_pages(fetches)
     pages = spread(pages, "url")
     return pages.select("url", "fetched_at", "attempt_id", html_to_text(F.col("html")).alias("text"))
 

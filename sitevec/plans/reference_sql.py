@@ -591,3 +591,12 @@ QUERIES["stream_vector_upsert"] = (
     "SELECT id, vector, {'company_name': company_name, 'company_website': company_website,"
     " 'employee_size': employee_size, 'location': location} AS metadata, from_batch AS from_stream FROM upserted"
 )
+
+#: The latest cleaned record of each website by file and line, for jobs that attach pages to it.
+LATEST_RECORD_BY_POSITION = _with_parts(
+    RECORDS,
+    body="""SELECT sha256(website) AS id, arg_max_null(company_name, (file_id, line_no)) AS company_name,
+                   website AS company_website, arg_max_null(size, (file_id, line_no)) AS employee_size,
+                   arg_max_null(loc, (file_id, line_no)) AS location
+            FROM cleaned GROUP BY website""",
+)

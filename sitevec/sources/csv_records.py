@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 #: Lines per block of the distributed quote-state scan.
 BLOCK_LINES = 1 << 16
 
+#: Lines of a file that are joined to one copy of its header.
+HEADER_LINES = 50_000
+
 #: Columns a file's header must name for its records to be ingested.
 REQUIRED_COLUMNS = ["company_name", "company_website", "employee_size", "location"]
 
@@ -177,9 +180,10 @@ def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
 
 def file_headers(recs: DataFrame) -> DataFrame:
-    """Each file's first record as its header: ``file_id, header_line, header, missing, header_ok``."""
+    """Each file's first record as its header: ``file_id, header_line, last_line, header, missing, header_ok``."""
     headers = recs.groupBy("file_id").agg(
         F.min("line_no").alias("header_line"),
+        F.max("line_no").alias("last_line"),
         F.min_by("fields", "line_no").alias("header"),
     )
     missing = F.filter(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), lambda name: ~F.array_contains("header", name))
@@ -194,9 +198,16 @@ def field_by_name(header: Column, fields: Column, name: str) -> Column:
 
 
 def bind_records(recs: DataFrame, keep_bad_headers: bool = False) -> DataFrame:
-    """Data records of parsed ``recs`` bound by their file's header (see bound_records)."""
-    headers = file_headers(recs)
-    data = recs.join(headers, "file_id").where(F.col("line_no") != F.col("header_line"))
+    """Data records of parsed ``recs`` bound by their file's header (see bound_records).
+
+    The header is repeated for every HEADER_LINES lines and joined on file and stretch, so the records of a
+    very large file are spread over many tasks.
+    """
+    stretch = F.floor(F.col("line_no") / HEADER_LINES)
+    headers = file_headers(recs).withColumn(
+        "_stretch", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("last_line") / HEADER_LINES)))
+    )
+    data = recs.withColumn("_stretch", stretch).join(headers, ["file_id", "_stretch"]).where(F.col("line_no") != F.col("header_line"))
     if not keep_bad_headers:
         data = data.where(F.col("header_ok"))
     return data.select(

@@ -10,14 +10,13 @@ from sitevec.sources.tables import read_table
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read stored table ``name`` of ``base_dir`` as a file stream.
 
-    The table is the file ``<name>.parquet``; files that arrive later as
-    ``<name>-<anything>.parquet`` are new input of the same stream.
+    The table is ``<name>.parquet``, a file or a folder of part files; part files that are added to the
+    folder, and files or folders ``<name>-<anything>.parquet`` beside it, are new input of the same stream.
     """
-    schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    reader = spark.readStream.schema(read_table(spark, base_dir, name).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
 
 
 def run_to_end(writer, checkpoint: str) -> None:

@@ -40,35 +40,28 @@ def arrivals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 _MANIFEST_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("arrived_at", T.TimestampType())])
 
 
-#: Most file ids pushed to the line scan as a literal list; larger batches use a semi join.
-PUSHED_FILE_IDS = 10000
-
-
 def lines_of(spark: SparkSession, base_dir: str, files: DataFrame) -> DataFrame:
-    """Stored lines of the given files.
-
-    A micro-batch names few files, so their ids go to the Parquet scan as a
-    literal list, where row-group statistics skip the other files' lines.
-    """
-    lines = read_table(spark, base_dir, "csv_lines")
-    ids = [r.file_id for r in files.select("file_id").limit(PUSHED_FILE_IDS + 1).collect()]
-    if len(ids) <= PUSHED_FILE_IDS:
-        return lines.where(F.col("file_id").isin(ids))
-    return lines.join(files.select("file_id"), "file_id", "left_semi")
+    """Stored lines of the given files."""
+    return read_table(spark, base_dir, "csv_lines").join(files.select("file_id"), "file_id", "left_semi")
 
 
 def new_files(spark: SparkSession, batch: DataFrame, manifest_root: str, batch_id: int) -> DataFrame:
-    """Files of this micro-batch not read by an earlier batch, recorded in the manifest.
+    """Files of this micro-batch that no earlier batch has named.
 
-    A file arrives with its earliest creation event of the batch.  The
-    manifest holds one row per file and batch folder, so a replay of batch N
-    sees only batches before N and rewrites its own entry.
+    The manifest keeps, per batch folder, every file named with its earliest creation event in the batch,
+    so a later notification of an earlier event is kept too (see ``arrival_times``).  A replay of batch N
+    sees only batches before N and rewrites its own folder.
     """
-    firsts = batch.groupBy("file_id").agg(F.min("event_time").alias("arrived_at"))
-    earlier = read_batches(spark, manifest_root, _MANIFEST_SCHEMA).where(F.col("batch_id") < batch_id)
-    fresh = firsts.join(earlier.select("file_id"), "file_id", "left_anti")
-    write_batch(fresh, manifest_root, batch_id)
-    return spark.read.parquet(f"{manifest_root}/batch_id={batch_id}")
+    write_batch(batch.groupBy("file_id").agg(F.min("event_time").alias("arrived_at")), manifest_root, batch_id)
+    manifest = read_batches(spark, manifest_root, _MANIFEST_SCHEMA)
+    earlier = manifest.where(F.col("batch_id") < batch_id).select("file_id")
+    return manifest.where(F.col("batch_id") == batch_id).drop("batch_id").join(earlier, "file_id", "left_anti")
+
+
+def arrival_times(spark: SparkSession, manifest_root: str) -> DataFrame:
+    """The earliest creation event of every file over all batches so far: ``file_id, arrived_at``."""
+    manifest = read_batches(spark, manifest_root, _MANIFEST_SCHEMA)
+    return manifest.groupBy("file_id").agg(F.min("arrived_at").alias("arrived_at"))
 
 
 def csv_arrival_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -91,65 +84,50 @@ def ingest_uploads_stream(
 ) -> DataFrame:
     """Keep the vector and metadata stores current as upload files arrive.
 
-    Each micro-batch cleans the new files' records and keeps, per website,
-    the record with the latest (arrival, file_id, line_no).  Websites whose
-    stored page passes the length filter and whose latest usable model
-    response has the stored width become versioned updates of both stores.
-    The stores are the original rows plus the highest version per id, so the
-    result does not depend on batch boundaries, and a replayed batch only
-    rewrites its own folder.  Returns the current vector store.
+    Each micro-batch cleans the new files' records and keeps, per website and file, the last record.
+    Websites whose stored page passes the length filter and whose latest usable model response has the
+    stored width become updates, versioned by file and line.  The stores are the original rows plus, per id,
+    the update whose file arrived last; arrival is the earliest notification over all batches, so neither
+    batch boundaries nor late notifications change the result, and a replayed batch only rewrites its own
+    folder.  Returns the current vector store; ``catalog_after_stream`` gives the metadata store.
     """
     work_dir = work_dir or run_dir(spark, "ingest-stream")
-    vec_root, meta_root = f"{work_dir}/vector_updates", f"{work_dir}/catalog_updates"
-    texts = page_texts(spark, base_dir).select(F.col("url").alias("company_website"), "text")
     site_vectors = site_embeddings_from_responses(spark, base_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = new_files(spark, batch, f"{work_dir}/manifest", batch_id)
-        lines = lines_of(spark, base_dir, arrived)
-        cleaned = clean(bound_records(lines)).join(arrived, "file_id")
-        latest = latest_by_key(
-            cleaned.select("company_website", "company_name", "employee_size", "location", "arrived_at", "file_id", "line_no"),
-            "company_website",
-            ["arrived_at", "file_id", "line_no"],
-        )
-        staged = latest.join(texts, "company_website").join(site_vectors, "company_website")
-        ok = staged.where((F.length("text") >= min_chars) & (F.size("vector") == STORED_DIMS)).withColumn(
-            "id", website_id(F.col("company_website"))
+        lines = lines_of(spark, base_dir, new_files(spark, batch, f"{work_dir}/manifest", batch_id))
+        records = clean(bound_records(lines)).groupBy("company_website", "file_id").agg(
+            F.max_by(F.struct("company_name", "employee_size", "location", "line_no"), "line_no").alias("r")
         )
-        version = ["arrived_at", "file_id", "line_no"]
-        write_batch(ok.select("id", "vector", F.struct(*META_FIELDS).alias("metadata"), *version), vec_root, batch_id)
-        write_batch(ok.select("id", *META_FIELDS, *version), meta_root, batch_id)
+        write_batch(records.select("company_website", "file_id", "r.*"), f"{work_dir}/records", batch_id)
+        latest = spark.read.parquet(f"{work_dir}/records/batch_id={batch_id}")
+        texts = page_texts(spark, base_dir, latest.select("company_website")).select(F.col("url").alias("company_website"), "text")
+        usable = texts.where(F.length("text") >= min_chars).select("company_website")
+        staged = latest.join(usable, "company_website").join(site_vectors, "company_website")
+        ok = staged.where(F.size("vector") == STORED_DIMS).withColumn("id", website_id(F.col("company_website")))
+        updates = ok.select("id", "vector", F.struct(*META_FIELDS).alias("metadata"), "file_id", "line_no")
+        write_batch(updates, f"{work_dir}/updates", batch_id)
 
     run_to_end(arrivals_stream(spark, base_dir).writeStream.foreachBatch(per_batch), f"{work_dir}/checkpoint")
-    version_fields = [
-        T.StructField("arrived_at", T.TimestampType()),
-        T.StructField("file_id", T.LongType()),
-        T.StructField("line_no", T.LongType()),
-    ]
-    meta_type = T.StructType([T.StructField(c, T.StringType()) for c in META_FIELDS])
-    vec_schema = T.StructType(
-        [T.StructField("id", T.StringType()), T.StructField("vector", T.ArrayType(T.DoubleType())), T.StructField("metadata", meta_type)]
-        + version_fields
-    )
-    vec_updates = read_batches(spark, vec_root, vec_schema).drop("batch_id")
     base = read_table(spark, base_dir, "index_vectors").select(
         "id", F.col("vector").cast("array<double>").alias("vector"), "metadata"
     )
-    return versioned_current(base, vec_updates, "id", ["arrived_at", "file_id", "line_no"], "from_batch")
+    return versioned_current(base, _updates(spark, work_dir), "id", _VERSION, "from_batch")
+
+
+_VERSION = ["arrived_at", "file_id", "line_no"]
+
+
+def _updates(spark: SparkSession, work_dir: str) -> DataFrame:
+    """All updates written by ingest_uploads_stream in ``work_dir``, with the arrival of their files."""
+    fields = ", ".join(f"{c} string" for c in META_FIELDS)
+    schema = T.StructType.fromDDL(f"id string, vector array<double>, metadata struct<{fields}>, file_id bigint, line_no bigint")
+    updates = read_batches(spark, f"{work_dir}/updates", schema).drop("batch_id")
+    return updates.join(arrival_times(spark, f"{work_dir}/manifest"), "file_id")
 
 
 def catalog_after_stream(spark: SparkSession, base_dir: str, work_dir: str) -> DataFrame:
     """The metadata store as of the last batch of ingest_uploads_stream in ``work_dir``."""
-    schema = T.StructType(
-        [T.StructField("id", T.StringType())]
-        + [T.StructField(c, T.StringType()) for c in META_FIELDS]
-        + [
-            T.StructField("arrived_at", T.TimestampType()),
-            T.StructField("file_id", T.LongType()),
-            T.StructField("line_no", T.LongType()),
-        ]
-    )
-    updates = read_batches(spark, f"{work_dir}/catalog_updates", schema).drop("batch_id")
+    updates = _updates(spark, work_dir).select("id", "metadata.*", *_VERSION)
     base = read_table(spark, base_dir, "catalog_rows").select("id", *META_FIELDS)
-    return versioned_current(base, updates, "id", ["arrived_at", "file_id", "line_no"], "from_batch")
+    return versioned_current(base, updates, "id", _VERSION, "from_batch")

@@ -1,35 +1,14 @@
 """Jobs without reference SQL, checked against plain-Python versions over the stored tables."""
 
 import json
-import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from sitevec.operators.html_text import page_text
 from sitevec.operators.tokens import default_vocabulary, load_encoding
-from sitevec.plans import ingest, messages, pages
-from tests.csv_oracle import read_files
-from tests.helpers import data_dir
-
-LABELS = ["1-10", "11-50", "51-200", "201-500", "500+"]
-
-
-def py_website(raw):
-    return "https://www." + re.sub(r"^(https?://)?(www\.)?", "", raw).split("/")[0]
-
-
-def py_size(raw):
-    if raw in LABELS:
-        return raw
-    try:
-        n = int(raw)
-    except ValueError:
-        return "NA"
-    for bound, label in [(10, "1-10"), (50, "11-50"), (200, "51-200"), (500, "201-500")]:
-        if n <= bound:
-            return label
-    return "500+"
+from sitevec.plans import ingest, messages, pages, reference_sql
+from tests.helpers import data_dir, duck
 
 
 def py_texts(base):
@@ -109,20 +88,9 @@ def test_scrape_outcomes(spark, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_usable_company_websites(spark, scale):
     base = data_dir(scale)
-    rows = [(r["file_id"], r["line_no"], r["line"]) for r in pq.read_table(f"{base}/csv_lines.parquet").to_pylist()]
-    latest = {}
-    for fid, no, name, site, size, loc in read_files(rows):
-        w = py_website(site)
-        if w not in latest or (fid, no) > latest[w][0]:
-            latest[w] = ((fid, no), (name, w, py_size(size), loc or "NA"))
     texts = py_texts(base)
-    import hashlib
-
-    expect = sorted(
-        (hashlib.sha256(w.encode()).hexdigest(), *rec, len(texts[w]))
-        for w, (_, rec) in latest.items()
-        if texts.get(w) is not None and len(texts[w]) >= 100
-    )
+    latest = duck(base).execute(reference_sql.LATEST_RECORD_BY_POSITION).fetchall()
+    expect = sorted((*r, len(texts[r[2]])) for r in latest if texts.get(r[2]) is not None and len(texts[r[2]]) >= 100)
     got = sorted(tuple(r) for r in ingest.usable_company_websites(spark, base).collect())
     assert got == expect
 

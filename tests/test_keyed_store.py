@@ -54,3 +54,20 @@ def test_distributed_row_number_matches_window(spark):
     got = sorted(map(tuple, row_number(df, ["a", "b"], "rn").select("a", "b", "rn").collect()))
     expect = sorted(map(tuple, df.select("a", "b", F.row_number().over(Window.orderBy("a", "b")).alias("rn")).collect()))
     assert got == expect
+
+
+def test_order_over_many_slices_equals_windows(spark):
+    """Large enough for the slice borders to be sampled, with columns that are not carried along."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from sitevec.operators.ordered import row_number, with_previous
+
+    df = spark.range(400_000).select(
+        F.pmod(F.xxhash64("id"), F.lit(1_000_003)).alias("a"), "id", F.pmod("id", F.lit(7)).alias("k"), F.repeat(F.lit("x"), 30).alias("extra")
+    )
+    ranked = row_number(df, ["a", "id"], "rn").withColumn("want", F.row_number().over(Window.orderBy("a", "id")))
+    assert ranked.where("rn <> want").count() == 0 and ranked.count() == 400_000
+    found = with_previous(df, "k", ["a", "id"], ["id"])
+    found = found.withColumn("want", F.lag("id").over(Window.partitionBy("k").orderBy("a", "id")))
+    assert found.where("not (prev_id <=> want)").count() == 0 and found.count() == 400_000

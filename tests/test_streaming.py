@@ -51,8 +51,7 @@ def test_csv_arrivals_restart_reads_only_new_files(spark, scratch):
 
     both = announced(spark, pa.concat_tables([first, second]))
     assert late == scan_of(spark, src, both)
-    manifest = spark.read.parquet(f"{work}/manifest").collect()
-    assert len(manifest) == len({r.file_id for r in manifest}) == len(both)
+    assert {r.file_id for r in spark.read.parquet(f"{work}/manifest").collect()} == set(both)
 
 
 def test_csv_arrival_stream_equals_batch(spark):
@@ -86,6 +85,36 @@ def test_ingest_stream_equals_batch(spark):
     assert streamed == batch
 
 
+def test_late_notifications_and_folder_tables_give_the_batch_result(spark, scratch):
+    """Made-up order of delivery: the latest notifications come first, and tables are folders of part files."""
+    from sitevec.plans.ingest import ingest_uploads_batch
+
+    src = data_dir("sf0.01")
+    base = os.path.join(scratch, "data")
+    names = ["csv_lines", "upload_events", "page_fetches", "embedding_responses", "index_vectors", "catalog_rows"]
+    for name in names:
+        os.makedirs(f"{base}/{name}.parquet")
+        if name != "upload_events":
+            for i, piece in enumerate(split_table(src, base, name, 2)):
+                pq.write_table(piece, f"{base}/{name}.parquet/part-{i}.parquet")
+    events = pq.read_table(f"{src}/upload_events.parquet").sort_by([("event_time", "descending")])
+    early = events.slice(0, events.num_rows // 2)
+    pq.write_table(early, f"{base}/upload_events.parquet/part-0.parquet")
+    work = os.path.join(scratch, "work")
+    stream_uploads.ingest_uploads_stream(spark, base, work).count()
+    shift = events.to_pandas()
+    shift["event_time"] = shift["event_time"].where(shift["file_id"] % 2 == 0, shift["event_time"].min())
+    import pyarrow as pa
+
+    pq.write_table(pa.Table.from_pandas(shift, events.schema, preserve_index=False), f"{base}/upload_events.parquet/part-1.parquet")
+    streamed = rows(stream_uploads.ingest_uploads_stream(spark, base, work).select("id", "vector", "metadata"))
+    out = os.path.join(scratch, "batch")
+    assert streamed == rows(ingest_uploads_batch(spark, base, out).select("id", "vector", "metadata"))
+    fields = ["id", "company_name", "company_website", "employee_size", "location"]
+    catalog = rows(stream_uploads.catalog_after_stream(spark, base, work).select(*fields))
+    assert catalog == rows(spark.read.parquet(f"{out}/company_metadata").select(*fields))
+
+
 def test_hourly_volume_matches_batch_counts(spark, scratch):
     src = data_dir("sf0.01")
     base = os.path.join(scratch, "data")
