@@ -30,11 +30,11 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """Every linked node with the smallest node it can reach.
+    """Every linked node that can reach a smaller one, with the smallest it can reach.
 
     ``edges`` holds two columns of one orderable type, ``u`` and ``v``, in any order; self links,
-    repeated links and links with a null are ignored.  Returns ``node`` and ``root``, one row per node
-    that has a link.  A node with very many links is never gathered: minima combine before the shuffle,
+    repeated links and links with a null are ignored.  Returns ``node`` and ``root``; the
+    smallest node of a component has no row.  A node with very many links is never gathered: minima combine before the shuffle,
     and the join that follows can be split.  An empty table gives an empty result.
     """
     now = saved(edges.select("u", "v").where("u <> v").distinct())
