@@ -19,8 +19,8 @@ from sitevec.llm.frames import table, with_python
 #: How byte-level vocabularies cut text into words before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words whose tokens a task remembers; beyond that it forgets them all and goes on.
-REMEMBERED = 1_000_000
-BATCH_CHARS = 4_000_000
+REMEMBERED = 200_000
+BATCH_CHARS = 2_000_000
 NEVER = np.iinfo(np.int64).max
 
 
