@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import json
 import math
 from collections.abc import Iterable
@@ -27,15 +26,6 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def drop_old_shuffles(spark: SparkSession) -> None:
-    """Let executors delete the shuffle files of results that are saved and no longer referenced.
-
-    Spark deletes them only when the driver's JVM collects garbage, which may be long after a large shuffle.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def with_python(df: DataFrame) -> DataFrame:
     """``df``, after making this package importable on the executors' Python workers."""
     ship_package(df.sparkSession)
