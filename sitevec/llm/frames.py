@@ -13,6 +13,8 @@ from sitevec.session import shared_dir, ship_package
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Spark setting under which a query removes its shuffle files when it ends.
+FILE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,9 +23,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once into the shared checkpoint folder, with its lineage cut."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once into the shared checkpoint folder, with its lineage cut.
+
+    The shuffle files behind it are removed at once: nothing reads them again.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(FILE_CLEANUP)
+    spark.conf.set(FILE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(FILE_CLEANUP, before)
 
 
 def with_python(df: DataFrame) -> DataFrame:
