@@ -76,13 +76,3 @@ def default_location(raw: Column) -> Column:
 def website_id(website: Column) -> Column:
     """Store identity: lower-case hex SHA-256 of the website's UTF-8 bytes."""
     return F.sha2(website, 256)
-
-
-def clean_company_columns(name: Column, website: Column, size: Column, location: Column) -> list[Column]:
-    """The four cleaned company fields, aliased as the stores name them."""
-    return [
-        name.alias("company_name"),
-        normalize_website(website).alias("company_website"),
-        bucket_employee_size(size).alias("employee_size"),
-        default_location(location).alias("location"),
-    ]

@@ -1,8 +1,8 @@
 """Embedding texts with a caller-supplied model, batched on the executors.
 
 A model is any picklable callable ``list[str] -> list[list[float]]``.  Texts
-are sent in batches from ``mapInPandas``; when a batch call fails, its texts
-are retried one by one (up to ``max_attempts`` calls each), so one bad text
+are sent in batches from ``mapInPandas``; texts left without a vector, because the
+call failed or its reply was short, are retried one by one (up to ``max_attempts`` calls each), so one bad text
 loses one row, and every row records its attempts and last error.
 
 ``HashedEmbedder`` is the built-in offline model: signed feature hashing of
@@ -47,6 +47,19 @@ class HashedEmbedder:
         return out
 
 
+def _answers(model: Callable[[list[str]], list[list[float]]], texts: list[str]) -> tuple[list, str | None]:
+    """One vector or None per text, and why any is missing; a reply of the wrong length counts as failed."""
+    if not texts:
+        return [], None
+    try:
+        got = [None if v is None or len(v) == 0 else list(v) for v in model(texts)]
+    except Exception as exc:
+        return [None] * len(texts), str(exc)
+    if len(got) != len(texts):
+        return [None] * len(texts), f"{len(got)} vectors for {len(texts)} texts"
+    return got, "no vector for a text"
+
+
 def embed(
     df: DataFrame,
     text_col: str,
@@ -74,21 +87,13 @@ def embed(
                 attempts = [0] * len(texts)
                 errors: list = [None] * len(texts)
                 todo = [i for i, t in enumerate(texts) if t is not None]
-                try:
-                    got = model([texts[i] for i in todo]) if todo else []
-                    for i, v in zip(todo, got):
-                        vectors[i], attempts[i] = list(v), 1
-                except Exception as exc:
-                    for i in todo:
-                        attempts[i], errors[i] = 1, str(exc)
-                    for i in todo:
-                        while vectors[i] is None and attempts[i] < max_attempts:
-                            attempts[i] += 1
-                            try:
-                                vectors[i] = list(model([texts[i]])[0])
-                                errors[i] = None
-                            except Exception as single:
-                                errors[i] = str(single)
+                got, error = _answers(model, [texts[i] for i in todo])
+                for i, vector in zip(todo, got):
+                    vectors[i], attempts[i] = vector, 1
+                    while vectors[i] is None and attempts[i] < max_attempts:
+                        (vectors[i],), error = _answers(model, [texts[i]])
+                        attempts[i] += 1
+                    errors[i] = error if vectors[i] is None else None
                 part["embedding"] = vectors
                 part["attempts"] = attempts
                 part["status"] = ["ok" if v else "embed_failed" for v in vectors]

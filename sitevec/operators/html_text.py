@@ -14,6 +14,7 @@ raw-text (title, textarea) elements, whose contents are text, not markup.
 from __future__ import annotations
 
 import html
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -30,6 +31,10 @@ RAW_TEXT_ELEMENTS = ("script", "style", "xmp", "iframe", "noembed", "noframes",
 HIDDEN_ELEMENTS = ("script", "style")
 #: Raw-text elements in which character references are still decoded.
 ESCAPABLE_ELEMENTS = ("title", "textarea")
+#: Elements without contents or end tag.
+VOID_ELEMENTS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
+#: Elements inside which '/>' closes an element.
+FOREIGN_ELEMENTS = ("svg", "math")
 
 
 class _PageText(HTMLParser):
@@ -39,7 +44,7 @@ class _PageText(HTMLParser):
         self.nodes: list[str] = []
         self._run: list[str] = []
         self._raw: str | None = None
-        self._template_depth = 0
+        self._open: Counter[str] = Counter()
 
     def _flush(self) -> None:
         if self._run:
@@ -48,21 +53,30 @@ class _PageText(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         self._flush()
-        if tag == "template":
-            self._template_depth += 1
+        if tag not in VOID_ELEMENTS:
+            self._open[tag] += 1
         self._raw = tag if tag in RAW_TEXT_ELEMENTS else None
 
     def handle_startendtag(self, tag, attrs):
-        self._flush()
+        """Outside of svg and math, '/>' does not close an element."""
+        if any(self._open[t] for t in FOREIGN_ELEMENTS) or tag in FOREIGN_ELEMENTS:
+            self._flush()
+            return
+        self.handle_starttag(tag, attrs)
+        if tag in RAW_TEXT_ELEMENTS:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag):
-        self._flush()
-        if tag == "template" and self._template_depth:
-            self._template_depth -= 1
+        """An end tag without an open element is ignored; those of body and html leave the body open."""
         self._raw = None
+        if self._open[tag] and tag not in ("body", "html"):
+            self._open[tag] -= 1
+            self._flush()
+        elif tag in ("p", "br"):
+            self._flush()
 
     def handle_data(self, data):
-        if self._template_depth or self._raw in HIDDEN_ELEMENTS:
+        if self._open["template"] or self._raw in HIDDEN_ELEMENTS:
             return
         if self._raw in ESCAPABLE_ELEMENTS:
             data = html.unescape(data)
@@ -71,9 +85,6 @@ class _PageText(HTMLParser):
     def handle_comment(self, data):
         self._flush()
 
-    def handle_decl(self, decl):
-        self._flush()
-
     def handle_pi(self, data):
         self._flush()
 

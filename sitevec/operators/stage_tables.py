@@ -23,6 +23,9 @@ def write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the table at ``path`` (a stage queue or log)."""
-    df.write.mode("append").parquet(path)
+def add_batch(df: DataFrame, path: str, job: str) -> DataFrame:
+    """Put ``df`` into the table at ``path`` as the batch of ``job`` and return the batch as written.
+
+    Jobs can share a stage queue or log; a rerun replaces its own batch, so no row is doubled.
+    """
+    return write(df, f"{path}/job={job}")

@@ -28,12 +28,6 @@ def responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "embedding_responses")
 
 
-def stored_form(vec, dims: int = STORED_DIMS):
-    """First ``dims`` values as doubles, divided by their norm unless it is 0."""
-    short = truncate_dimensions(as_doubles(vec), dims)
-    return divide_by(short, l2_norm(short))
-
-
 def with_stored_form(df: DataFrame, vec: str = "embedding", dims: int = STORED_DIMS) -> DataFrame:
     """Adds ``norm`` (of the shortened vector) and ``vector`` (its unit-length form).
 
@@ -44,17 +38,6 @@ def with_stored_form(df: DataFrame, vec: str = "embedding", dims: int = STORED_D
     return normed.withColumn("vector", divide_by(F.col("_short"), F.col("norm"))).drop("_short")
 
 
-def response_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every response with ``status`` 'ok' or 'embed_failed' (null or empty embedding)."""
-    res = responses(spark, base_dir)
-    return res.select(
-        "response_id",
-        "website",
-        F.when(usable(F.col("embedding")), F.lit("ok")).otherwise(F.lit("embed_failed")).alias("status"),
-        "error",
-    )
-
-
 def drop_failed_embeddings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Responses with a usable embedding; all-zero vectors and any width stay.
 

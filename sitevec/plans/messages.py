@@ -11,7 +11,7 @@ from sitevec.operators.html_text import spread
 from sitevec.operators.keyed_store import latest_by_key, upsert
 from sitevec.operators.tokens import TOKEN_CAP, Vocabulary, cap_tokens, count_tokens
 from sitevec.plans.pages import MIN_TEXT_CHARS, page_texts
-from sitevec.operators.stage_tables import append, job_dir, write
+from sitevec.operators.stage_tables import add_batch, job_dir, write
 from sitevec.sources.messages import decode, distinct_messages, parsed, valid_messages
 from sitevec.sources.tables import read_table
 
@@ -39,11 +39,6 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("message_id", "queue", "reason", "deliveries", "body")
 
 
-def quarantine(messages: DataFrame, path: str) -> None:
-    """Append the messages that fail decoding to the quarantine table at ``path``."""
-    append(rejected(decode(distinct_messages(messages))), path)
-
-
 def decoded_once(spark: SparkSession, base_dir: str, queue: str, out: str) -> DataFrame:
     """One queue's distinct messages decoded once, written to ``<out>/decoded`` and read back.
 
@@ -196,11 +191,11 @@ def vector_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def metadata_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The vector-free metadata copy of each valid index message, sent to the catalog stage.
 
-    The records are appended to ``<out_dir>/catalog_stage`` and returned from there.
+    The records are added to ``<out_dir>/catalog_stage`` and returned from there.
     """
     out = job_dir(spark, "metadata-records", out_dir)
-    append(index_messages(spark, base_dir).select("message_id", "id", *META_FIELDS), f"{out}/catalog_stage")
-    return spark.read.parquet(f"{out}/catalog_stage")
+    records = index_messages(spark, base_dir).select("message_id", "id", *META_FIELDS)
+    return add_batch(records, f"{out}/catalog_stage", "metadata_records")
 
 
 def _winners(msgs: DataFrame, cols: list[str]) -> DataFrame:
@@ -217,12 +212,12 @@ def index_company_vectors(spark: SparkSession, base_dir: str, out_dir: str | Non
     """
     out = job_dir(spark, "index-vectors", out_dir)
     decoded = decoded_once(spark, base_dir, "index", out)
-    append(rejected(decoded), f"{out}/quarantine")
+    add_batch(rejected(decoded), f"{out}/quarantine", "index")
     msgs = decoded.where(F.col("reason").isNull()).select(
         website_id(F.col("company_website")).alias("id"), "sent_at", "message_id", F.col("embeddings").alias("vector"), *META_FIELDS
     )
     batch = write(_winners(msgs, ["vector", *META_FIELDS]), f"{out}/batch")
-    append(batch.select("id", *META_FIELDS), f"{out}/catalog_stage")
+    add_batch(batch.select("id", *META_FIELDS), f"{out}/catalog_stage", "index")
     stored = read_table(spark, base_dir, "index_vectors").select(
         "id", F.col("vector").cast("array<double>").alias("vector"), *[F.col(f"metadata.{c}").alias(c) for c in META_FIELDS]
     )
@@ -237,7 +232,7 @@ def catalog_company_metadata(spark: SparkSession, base_dir: str, out_dir: str |
     """
     out = job_dir(spark, "catalog", out_dir)
     decoded = decoded_once(spark, base_dir, "catalog", out)
-    append(rejected(decoded), f"{out}/quarantine")
+    add_batch(rejected(decoded), f"{out}/quarantine", "catalog")
     batch = _winners(decoded.where(F.col("reason").isNull()), META_FIELDS)
     stored = read_table(spark, base_dir, "catalog_rows").select("id", *META_FIELDS)
     return write(upsert(stored, batch, "id"), f"{out}/metadata_store")
@@ -297,6 +292,6 @@ def scrape_company_pages(
     """
     out = job_dir(spark, "scrape", out_dir)
     outcomes = write(_scrape_classified(spark, base_dir, min_chars), f"{out}/outcomes")
-    append(rejected(outcomes), f"{out}/quarantine")
+    add_batch(rejected(outcomes), f"{out}/quarantine", "scrape")
     scraped = outcomes.where(F.col("status") == "scraped").select("message_id", *META_FIELDS, "scraped_text")
     return write(scraped, f"{out}/embed_stage")

@@ -14,7 +14,7 @@ from sitevec.functions.company import (
 )
 from sitevec.sources.csv_records import REQUIRED_COLUMNS, bind_records, bound_records, file_headers, line_text, records
 from sitevec.sources.events import file_arrivals
-from sitevec.operators.stage_tables import append, job_dir, write
+from sitevec.operators.stage_tables import add_batch, job_dir, write
 from sitevec.sources.tables import read_table
 
 RAW_FIELDS = REQUIRED_COLUMNS
@@ -40,11 +40,6 @@ def clean(recs: DataFrame) -> DataFrame:
     )
 
 
-def bad_header_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Files whose header lacks a required column: ``file_id, header, missing``."""
-    return bad_headers_of(records(read_table(spark, base_dir, "csv_lines")))
-
-
 def bad_headers_of(recs: DataFrame) -> DataFrame:
     return file_headers(recs).where(~F.col("header_ok")).select("file_id", "header", "missing")
 
@@ -124,7 +119,7 @@ def clean_uploaded_files(spark: SparkSession, base_dir: str, out_dir: str | None
     write(bad_headers_of(recs), f"{out}/bad_headers")
     cleaned = clean(bind_records(recs)).select("file_id", "line_no", "company_name", "company_website", "employee_size", "location")
     staged = write(cleaned, f"{out}/scrape_stage")
-    append(encode_bodies(staged), f"{out}/scrape_queue")
+    add_batch(encode_bodies(staged), f"{out}/scrape_queue", "clean_uploads")
     return staged
 
 
@@ -235,13 +230,12 @@ def distinct_websites_approx(spark: SparkSession, base_dir: str, rsd: float = 0.
 
 
 def message_encode(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The JSON body the scrape stage reads, one per cleaned record, appended to its queue table.
+    """The JSON body the scrape stage reads, one per cleaned record, added to its queue table.
 
     Returns the bodies read back from ``<out_dir>/scrape_queue``.
     """
     out = job_dir(spark, "encode", out_dir)
-    append(encode_bodies(clean(raw_records(spark, base_dir))), f"{out}/scrape_queue")
-    return spark.read.parquet(f"{out}/scrape_queue")
+    return add_batch(encode_bodies(clean(raw_records(spark, base_dir))), f"{out}/scrape_queue", "encode")
 
 
 def csv_header_audit(spark: SparkSession, base_dir: str) -> DataFrame:

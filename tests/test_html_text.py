@@ -55,3 +55,11 @@ def test_fast_path_agreement_on_stored_pages(spark):
     same = sum(r.a == r.b for r in rows)
     # The fast path is an approximation; the stored pages are well formed enough for it.
     assert same >= 0.95 * len(rows)
+
+
+def test_tags_that_do_not_close():
+    assert page_text("a<script/>b</script>c") == "a c"
+    assert page_text("a</b>b") == "ab"
+    assert page_text("<p>a<!doctype html>b</p>") == "ab"
+    assert page_text("<svg><title/></svg>a") == "a"
+    assert page_text("a</p>b<br/>c") == "a b c"
