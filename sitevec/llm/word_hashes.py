@@ -28,13 +28,32 @@ def _powers_to(n: int) -> np.ndarray:
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word of a text in UTF-8."""
+    return placed_word_hashes(text)[0]
+
+
+def placed_word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of a text in UTF-8, and the byte at which each word starts."""
     data = np.frombuffer(text, np.uint8)
     inside = np.concatenate(([False], ~_WHITE[data], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[::2], edges[1::2]
     power, inverse = _powers_to(len(data))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * power[: len(data)], dtype=np.uint64)))
-    return mixed((sums[end] - sums[start]) * inverse[start])
+    return mixed((sums[end] - sums[start]) * inverse[start]), start
+
+
+def spaced_word_hashes(texts: list[bytes], space: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of many texts in one array, ``space`` zeros after each text, and where each text starts.
+
+    The last start is the end of the array.
+    """
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    words, places = placed_word_hashes(b"\n".join(texts))
+    before = np.concatenate((np.zeros(1, np.int64), np.searchsorted(places, ends)))
+    starts = before + space * np.arange(len(before))
+    spaced = np.zeros(starts[-1], np.uint64)
+    spaced[np.arange(len(words)) + np.repeat(space * np.arange(len(texts)), np.diff(before))] = words
+    return spaced, starts
 
 
 def shingle_hashes(words: np.ndarray, size: int = 5) -> np.ndarray:

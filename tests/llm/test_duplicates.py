@@ -6,7 +6,7 @@ import xxhash
 
 from sitevec.llm.components import components
 from sitevec.llm.line_dedup import cleaned, without_shared_lines
-from sitevec.llm.passages import compact_windows, shared_passages
+from sitevec.llm.passages import compact_windows, shared_passages, windows_of
 from sitevec.llm.simhash import links, near_duplicates
 from tests.llm.helpers import documents, odd_rows, prose, row
 
@@ -83,7 +83,16 @@ def test_compact_windows_are_the_wide_nodes_of_the_tree():
                 right += 1
             if right - left + 1 >= least:
                 want.add((left, c, right))
-        assert set(compact_windows(values, least)) == want
+        assert {tuple(w) for w in compact_windows(values, least).tolist()} == want
+
+
+def test_windows_of_a_text_do_not_depend_on_its_neighbours():
+    rng = random.Random(8)
+    texts = [prose(rng, n).encode() for n in (300, 49, 50, 3, 80)] + [b"", b" \n ", b"w " * 70, prose(rng, 5000).encode()]
+    rows, text = windows_of(texts)
+    assert len(np.unique(text)) == 5
+    for i, one in enumerate(texts):
+        assert sorted(rows[text == i].tolist()) == sorted(windows_of([one])[0].tolist())
 
 
 def test_shared_passages_link_their_documents_and_no_others(spark):
