@@ -18,12 +18,29 @@ from sitevec.llm.frames import table, with_python
 
 #: How byte-level vocabularies cut text into words before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words whose tokens a task remembers; beyond that it forgets them all and goes on.
-REMEMBERED = 200_000
+#: Words whose tokens a task gathers before it forgets those that it has not met since the last such time.
+REMEMBERED = 100_000
 BATCH_CHARS = 2_000_000
 NEVER = np.iinfo(np.int64).max
 
 
+class Recent:
+    """What was found for words, in two generations; words still in use move on to the new one."""
+
+    def __init__(self) -> None:
+        self.now: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+
+    def unknown(self, words: set[str]) -> set[str]:
+        """Those of ``words`` for which nothing is remembered; the others can be read from ``now`` afterwards."""
+        if len(self.now) > REMEMBERED:
+            self.now, self.before = {}, self.now
+        missing = words.difference(self.now)
+        before = self.before
+        self.now.update((w, before[w]) for w in missing if w in before)
+        return missing.difference(before)
+
+
 def _byte_letters() -> dict[str, int]:
     """The printable characters that stand for the 256 bytes in byte-level vocabularies."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -72,8 +89,7 @@ class ByteBpe:
         #: tokens that merging their own bytes does not give; a proposal that uses one is never accepted
         alone = self.merged(list(self.number))
         self.unreachable = [i for i, tokens in zip(self.number.values(), alone) if len(tokens) != 1]
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.words, self.chunks = Recent(), Recent()
 
     def merged(self, words: list[bytes]) -> list[np.ndarray]:
         """Exact merging of many words at once: in each, join the pair of lowest rank until none is left."""
@@ -160,7 +176,7 @@ class ByteBpe:
         failed = np.unique(np.append(owner[1:][inner][~fits], owner[np.isin(flat, self.unreachable)]))
         for i, tokens in zip(failed.tolist(), self.merged([data[i] for i in failed.tolist()])):
             proposed[i] = tokens.tolist()
-        self.words.update(zip(words, (array("I", tokens).tobytes() for tokens in proposed)))
+        self.words.now.update(zip(words, (array("I", tokens).tobytes() for tokens in proposed)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit numbers.
@@ -169,10 +185,6 @@ class ByteBpe:
         spaces is encoded once and remembered.  Texts with other runs of white space at a space, or
         with a special token, are cut as a whole.
         """
-        if len(self.chunks) > REMEMBERED or len(self.words) > REMEMBERED:
-            self.chunks.clear()
-            self.words.clear()
-        self.words.update((content, array("I", [number]).tobytes()) for content, number in self.special.items())
         plain, cut = {}, {}
         for i, text in enumerate(texts):
             first, *rest = text.split(" ")
@@ -180,18 +192,19 @@ class ByteBpe:
                 cut[i] = self.pieces(text)
             else:
                 plain[i], cut[i] = rest, PIECES.findall(first)
-        new = {c: PIECES.findall(" " + c) for c in set().union(*plain.values()).difference(self.chunks)}
+        new = {c: PIECES.findall(" " + c) for c in self.chunks.unknown(set().union(*plain.values()))}
         bare = {c for c in new if not c or c != c.strip()}
         if bare:
             for i in [i for i, chunks in plain.items() if not bare.isdisjoint(chunks)]:
                 del plain[i]
                 cut[i] = PIECES.findall(texts[i])
-        missing = set().union(*new.values(), *cut.values()).difference(self.words)
-        if missing:
+        missing = self.words.unknown(set().union(*new.values(), *cut.values()))
+        self.words.now.update((content, array("I", [number]).tobytes()) for content, number in self.special.items())
+        if missing := missing.difference(self.special):
             self.learn(list(missing))
-        word = self.words.__getitem__
-        self.chunks.update((c, b"".join(map(word, pieces))) for c, pieces in new.items() if c not in bare)
-        chunk = self.chunks.__getitem__
+        word = self.words.now.__getitem__
+        self.chunks.now.update((c, b"".join(map(word, pieces))) for c, pieces in new.items() if c not in bare)
+        chunk = self.chunks.now.__getitem__
         return [b"".join([*map(word, cut[i]), *map(chunk, plain.get(i, ()))]) for i in range(len(texts))]
 
     def pieces(self, text: str) -> list[str]:
