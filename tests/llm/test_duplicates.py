@@ -120,6 +120,21 @@ def test_shared_passages_link_their_documents_and_no_others(spark):
     assert shared_passages(documents(spark, [])).count() == 0
 
 
+def test_passages_whose_phrases_are_common_elsewhere(spark):
+    """Made-up passages of five lines, each of which many documents carry between other lines."""
+    rng = random.Random(11)
+    lines = [" ".join(prose(rng, 11).split()) for _ in range(12)]
+    passages = [rng.sample(lines, 5) for _ in range(20)]
+    rows = []
+    for i in range(40):
+        rows.append(row(i, "\n".join([prose(rng, 60), *passages[i % 20], prose(rng, 60)])))
+    for i in range(40, 640):
+        rows.append(row(i, "\n".join([prose(rng, 30), *rng.sample(lines, 2), prose(rng, 30)])))
+    got = shared_passages(documents(spark, rows)).collect()
+    classes = {doc_id: r.class_id for r in got for doc_id in (r.doc_id, r.other_doc_id)}
+    assert all(i in classes and classes[i] == classes[i + 20] for i in range(20))
+
+
 def test_shared_lines_go_but_for_one_occurrence(spark):
     rows = [row(i, f"own line {i}\n Shared by all.\nShared by all.\n\nother {i % 4}", f"site{i % 12}") for i in range(36)]
     rows += [row(100 + i, "on nine sites", f"site{i % 9}") for i in range(40)]
