@@ -6,7 +6,7 @@ import xxhash
 
 from sitevec.llm.components import components
 from sitevec.llm.line_dedup import cleaned, without_shared_lines
-from sitevec.llm.passages import compact_windows, shared_passages, windows_of
+from sitevec.llm.passages import common_passages, compact_windows, shared_passages, windows_of
 from sitevec.llm.simhash import links, near_duplicates
 from tests.llm.helpers import documents, odd_rows, prose, row
 
@@ -135,6 +135,26 @@ def test_passages_whose_phrases_are_common_elsewhere(spark):
     assert all(i in classes and classes[i] == classes[i + 20] for i in range(20))
 
 
+def test_passages_with_several_changed_words():
+    rng = np.random.default_rng(12)
+
+    def shingles(words):
+        return np.array([hash(tuple(words[i : i + 5])) & 0xFFFFFFFF for i in range(len(words) - 4)], np.uint32)
+
+    def around(words):
+        return shingles([*rng.integers(0, 1 << 40, 70).tolist(), *words, *rng.integers(0, 1 << 40, 70).tolist()])
+
+    words = rng.integers(0, 1 << 40, 90).tolist()
+    two_changed = words[:45] + [1, 2] + words[47:]
+    two_added = words[:45] + [1, 2] + words[45:]
+    apart = words[:43] + [1] + words[44:46] + [2] + words[47:]
+    for other in (two_changed, two_added, apart):
+        [(first, last, start, end, alike)] = common_passages(around(words), around(other))
+        assert (first, last, start, end) == (70, 155, 70, 65 + len(other)) and alike >= 0.8
+    too_many = words[:30] + [1, 2, 3, 4] + words[34:60] + [5, 6, 7, 8] + words[64:]
+    assert common_passages(around(words), around(too_many)) == []
+
+
 def test_shared_lines_go_but_for_one_occurrence(spark):
     rows = [row(i, f"own line {i}\n Shared by all.\nShared by all.\n\nother {i % 4}", f"site{i % 12}") for i in range(36)]
     rows += [row(100 + i, "on nine sites", f"site{i % 9}") for i in range(40)]
