@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitevec.llm import byte_bpe, line_dedup, mixing, quality, simhash
-from sitevec.llm.frames import table
+from sitevec.llm.frames import saved, table
 from sitevec.session import run_dir
 
 
@@ -26,12 +26,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Rows that repeat that id are told apart by their text; of equal rows one stays.  Documents without an id
     are in the groups too, and stay only where no other document of the group has one.
     """
-    groups = simhash.near_duplicates(docs)
-    keep = groups.groupBy("component_id").agg(F.min("fingerprint").alias("any")).select(F.col("component_id").alias("keep"))
-    packed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("tie"))
-    kept = packed.join(keep, packed.doc_id.eqNullSafe(keep.keep), "left_semi")
-    first = Window.partitionBy("doc_id").orderBy("tie")
-    return kept.withColumn("n", F.row_number().over(first)).where("n = 1").select("row.*")
+    tie = F.xxhash64("doc_id", "text")
+    each = saved(simhash.fingerprints(docs.select(tie.alias("doc_id"), "text")).distinct())
+    roots = each.join(simhash.fingerprint_groups(each).select("fp", "root"), "fp").select(F.col("doc_id").alias("tie"), "root")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), tie.alias("tie"))
+    first = docs.select(tie.alias("tie"), order.alias("order")).join(roots, "tie").groupBy("root").agg(F.min("order").alias("order"))
+    packed = docs.select(F.struct("*").alias("row"), tie.alias("tie"))
+    kept = packed.join(first.select("order.tie"), "tie", "left_semi")
+    return kept.withColumn("n", F.row_number().over(Window.partitionBy("tie").orderBy("tie"))).where("n = 1").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

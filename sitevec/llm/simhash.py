@@ -179,16 +179,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS)
     Returns doc_id, fingerprint (16 hexadecimal digits) and component_id.
     """
     each = saved(fingerprints(docs, shingle))
+    named = fingerprint_groups(each, max_bits).select("fp", "component_id")
+    return each.join(named, "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def fingerprint_groups(each: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Each distinct fingerprint ``fp`` of the rows (doc_id, fp), with the smallest one of its group as ``root``.
+
+    ``component_id`` is the smallest doc_id of the group; it is null where no document of the group has an id.
+    """
     distinct = saved(each.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     root = components(links(distinct, max_bits))
     grouped = distinct.join(root, distinct.fp == root.node, "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root")
     )
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "root").select("fp", "component_id")
-    return each.join(named, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    return grouped.join(smallest, "root").select("fp", "root", "component_id")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

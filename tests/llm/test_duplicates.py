@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 import xxhash
 
+from corpus_pipeline import drop_near_duplicates
 from sitevec.llm.components import components
 from sitevec.llm.line_dedup import cleaned, without_shared_lines
 from sitevec.llm.passages import common_passages, compact_windows, shared_passages, windows_of
@@ -70,6 +71,18 @@ def test_near_duplicate_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    rng = random.Random(9)
+    texts = [prose(rng, 600) for _ in range(6)]
+    rows = [row(1, texts[0]), row(1, texts[1]), row(2, texts[1]), row(None, texts[2]), row(None, texts[3])]
+    rows += [row(None, texts[4]), row(7, texts[4]), row(8, texts[5]), row(8, texts[5])]
+    docs = documents(spark, rows)
+    kept = drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (7, texts[4]), (8, texts[5])]
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted((text, doc_id) for doc_id, text in want)
+
+
 def test_compact_windows_are_the_wide_nodes_of_the_tree():
     rng = np.random.default_rng(0)
     for _ in range(200):
