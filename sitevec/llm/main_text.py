@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -49,25 +49,23 @@ STOP_WORDS = set(
     al como con cuando del donde el ella entre era es esta este está fue ha hay la las lo los me muy más no nos o para
     pero por que se si sin sobre son su sus también un una y ya""".split()
 )
-_NAMES = re.compile(r"[a-z]+")
 
 
 class _Blocks(HTMLParser):
-    """Collects blocks as (text, characters inside links, hint); hint is good, bad or none."""
+    """Collects blocks as (text, characters inside links, marks); a mark is good or bad, with its element's number."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, str]] = []
+        self.blocks: list[tuple[str, int, list[tuple[str, int]]]] = []
+        self.elements = 0
         self.parts: list[str] = []
         self.linked = 0
-        self.open: list[tuple[str, str]] = []
+        self.open: list[tuple[str, str, int]] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            marks = {mark for _, mark in self.open}
-            hint = "bad" if "bad" in marks else "good" if "good" in marks else ""
-            self.blocks.append((text, self.linked, hint))
+            self.blocks.append((text, self.linked, [(mark, n) for _, mark, n in self.open if mark in ("good", "bad")]))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -82,18 +80,19 @@ class _Blocks(HTMLParser):
         mark = ""
         if tag in SKIPPED:
             mark = "skip"
-        elif tag in FURNITURE or (tag == "header" and not any(t in ARTICLE for t, _ in self.open)):
+        elif tag in FURNITURE or (tag == "header" and not any(t in ARTICLE for t, *_ in self.open)):
             mark = "bad"
         elif tag not in ("html", "body") and any(
             name in FURNITURE_NAMES
             for key, value in attrs
             if key in ("class", "id", "role") and value
-            for name in _NAMES.findall(value.lower())
+            for name in value.lower().split()
         ):
             mark = "bad"
         elif tag in ARTICLE:
             mark = "good"
-        self.open.append((tag, mark))
+        self.elements += 1
+        self.open.append((tag, mark, self.elements))
 
     def close_implied(self, tag: str) -> None:
         """An element such as p ends where the next of its kind begins, unless another block lies between."""
@@ -121,20 +120,39 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if any(mark == "skip" for _, mark in self.open):
+        if any(mark == "skip" for _, mark, _ in self.open):
             return
         self.parts.append(data)
-        if any(tag == "a" for tag, _ in self.open):
+        if any(tag == "a" for tag, *_ in self.open):
             self.linked += len(data.strip())
 
 
+def _hints(blocks: list[tuple[str, int, list[tuple[str, int]]]]) -> list[str]:
+    """What the markup says of each block: good inside an article, bad inside page furniture, or nothing.
+
+    Furniture around the only article, or around most of a page without one, is a wrapper and says nothing.
+    """
+    held = Counter()
+    for text, _, marks in blocks:
+        held.update({n: len(text) for mark, n in marks if mark == "bad"})
+    most = sum(len(text) for text, *_ in blocks) / 2
+    whole = [[mark for mark, _ in marks] for *_, marks in blocks]
+    inside = [[mark for mark, n in marks if held[n] <= most] for *_, marks in blocks]
+    nearest = [marks[-1:] for marks in inside]
+    for choice in (whole, inside, nearest, inside):
+        hints = ["bad" if "bad" in marks else "good" if marks else "" for marks in choice]
+        if "good" in hints:
+            break
+    return hints
+
+
 def blocks_of(html: str) -> list[tuple[str, int, str]]:
-    """The text blocks of a page in order, white space within a block made single spaces."""
+    """The text blocks of a page in order as (text, characters inside links, hint), white space made single spaces."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return [(text, linked, hint) for (text, linked, _), hint in zip(parser.blocks, _hints(parser.blocks))]
 
 
 def first_pass(text: str, linked: int, hint: str) -> str:

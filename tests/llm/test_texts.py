@@ -96,6 +96,14 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<script>x") == ""
 
 
+def test_main_text_inside_marked_wrappers():
+    long = "This is the text that was in the page and it is about what they did with all of their time. " * 3
+    article = f"<nav><a href=/>Home</a></nav><article><p>{long}</p><div id=comments><p>I like it.</p></div></article>"
+    for wrapper in ("<div class='content has-sidebar'>", "<div class=no-sidebar>", "<form>", "<div class=sidebar>"):
+        assert main_text(wrapper + article) == main_text(f"{wrapper}<p>{long}</p>") == long.strip()
+    assert main_text(f"<aside><article>{long}</article></aside><main>{long * 2}</main>") == (long * 2).strip()
+
+
 def test_pages_keep_a_row_each(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, "x")], "page_id long, url string, html string, text string")
     got = page_texts(pages).toPandas()
