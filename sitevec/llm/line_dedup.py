@@ -9,7 +9,7 @@ from sitevec.llm.frames import WORD, table
 
 #: A line on at least this many sites is boilerplate.
 SITES = 10
-#: Relative deviation of a sketch, and how many of them around the threshold are counted exactly.
+#: Relative deviation of a sketch, and how many of them above the threshold are still counted exactly.
 DEVIATION = 0.15
 BAND = 4
 
@@ -29,8 +29,8 @@ def _lines(docs: DataFrame, site_col: str) -> DataFrame:
 def shared_lines(docs: DataFrame, sites: int = SITES, site_col: str = "source") -> DataFrame:
     """Hashes of the lines found on at least ``sites`` sites, with the smallest doc_id that has each.
 
-    A sketch per line is merged over the whole table; lines whose estimate lies within BAND deviations
-    of the threshold are counted exactly, so every decision is the exact one.
+    A sketch per line is merged over the whole table.  Lines found in fewer documents than ``sites`` are out;
+    of the others only an estimate more than BAND deviations above the threshold is taken without an exact count.
     """
     lines = _lines(docs, site_col)
     sketched = (
@@ -38,9 +38,9 @@ def shared_lines(docs: DataFrame, sites: int = SITES, site_col: str = "source")
         .agg(F.approx_count_distinct("site", DEVIATION).alias("about"), F.count("*").alias("n"), F.min("id").alias("first_id"))
         .where(F.col("n") >= sites)
     )
-    low, high = sites / (1 + BAND * DEVIATION), sites / max(0.1, 1 - BAND * DEVIATION)
+    high = sites / max(0.1, 1 - BAND * DEVIATION)
     sure = sketched.where(F.col("about") > high).select("line", "first_id")
-    near = sketched.where(F.col("about").between(low, high)).select("line", "first_id")
+    near = sketched.where(F.col("about") <= high).select("line", "first_id")
     counted = (
         lines.join(near.select("line"), "line", "left_semi")
         .select("line", "site")

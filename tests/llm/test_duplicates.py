@@ -6,7 +6,7 @@ import xxhash
 
 from corpus_pipeline import drop_near_duplicates
 from sitevec.llm.components import components
-from sitevec.llm.line_dedup import cleaned, without_shared_lines
+from sitevec.llm.line_dedup import cleaned, shared_lines, without_shared_lines
 from sitevec.llm.passages import common_passages, compact_windows, shared_passages, windows_of
 from sitevec.llm.simhash import links, near_duplicates
 from tests.llm.helpers import documents, odd_rows, prose, row
@@ -181,3 +181,13 @@ def test_shared_lines_go_but_for_one_occurrence(spark):
     assert kept.columns == documents(spark, []).columns and kept.count() == len(rows)
     assert {r.text for r in kept.where("doc_id >= 9001").collect()} == {r[1] for r in odd_rows() if r[0]}
     assert cleaned(documents(spark, [])).count() == 0
+
+
+def test_lines_on_just_enough_sites_are_found_whatever_their_sketch(spark):
+    """20,000 made-up lines on ten sites each: some sketches see six sites or fewer."""
+    rng, texts = random.Random(10), defaultdict(list)
+    for i in range(20_000):
+        for site in rng.sample(range(2000), 10):
+            texts[site].append(f"line {i}")
+    rows = [row(site, "\n".join(lines), f"site {site}") for site, lines in texts.items()]
+    assert shared_lines(documents(spark, rows)).count() == 20_000
