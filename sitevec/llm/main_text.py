@@ -156,11 +156,17 @@ def blocks_of(html: str) -> list[tuple[str, int, str]]:
 
 
 def first_pass(text: str, linked: int, hint: str) -> str:
-    """Label a block good, bad, near (probably good) or short (undecided)."""
-    if hint == "bad" or linked / len(text) > LINKS_MOST and hint != "good":
+    """Label a block good, bad, near (probably good) or short (undecided).
+
+    Blocks full of links are bad everywhere; inside an article the other rules judge one step milder.
+    """
+    if hint == "bad" or linked / len(text) > LINKS_MOST:
         return "bad"
-    if hint == "good":
-        return "good"
+    label = _by_words(text, linked)
+    return {"near": "good", "good": "good"}.get(label, "near") if hint == "good" else label
+
+
+def _by_words(text: str, linked: int) -> str:
     words = text.lower().split()
     stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
     if len(text) < SHORT:
@@ -198,7 +204,11 @@ def second_pass(labels: list[str]) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The article of a page, one block a line; empty if there is none."""
     blocks = blocks_of(html or "")
-    kept = second_pass([first_pass(*block) for block in blocks])
+    labels = [first_pass(*block) for block in blocks]
+    if "good" not in labels:
+        # an article of short blocks, or in a language without stop words here
+        labels = ["good" if label == "near" and hint == "good" else label for label, (*_, hint) in zip(labels, blocks)]
+    kept = second_pass(labels)
     return "\n".join(block[0] for block, keep in zip(blocks, kept) if keep)
 
 

@@ -104,6 +104,15 @@ def test_main_text_inside_marked_wrappers():
     assert main_text(f"<aside><article>{long}</article></aside><main>{long * 2}</main>") == (long * 2).strip()
 
 
+def test_link_lists_inside_an_article_are_left_out():
+    long = "This is the text that was in the page and it is about what they did with all of their time. " * 3
+    links = "<ul><li><a href=/a>Ten more pages</a><li><a href=/b>Another page of ours</a></ul>"
+    page = f"<main><h1>Title</h1><p>{long}</p>{links}<p>Tags</p>{links}</main>"
+    assert main_text(page) == "Title\n" + long.strip()
+    foreign = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. " * 4
+    assert main_text(f"<nav><a href=/>x</a></nav><article><p>{foreign}</p>{links}</article>") == foreign.strip()
+
+
 def test_pages_keep_a_row_each(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, "x")], "page_id long, url string, html string, text string")
     got = page_texts(pages).toPandas()
