@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sitevec.llm import hash_filter
 from sitevec.llm.frames import saved, table, with_python
 from sitevec.llm.word_hashes import ODD, mixed, placed_word_hashes
 
@@ -20,9 +21,6 @@ LEAST_COUNT, LONGEST, REPORTED = 100, 5, 2000
 CONTAINED_PERCENT = 100
 #: Bytes of text of one language that are mined at once, and bytes of all languages that a task holds.
 SHARD, HELD = 12 << 20, 48 << 20
-#: Bits of the filter that knows the candidates; it passes every candidate and few others.
-FILTER_BITS = 26
-FILTER_PARTS = 256
 UNKNOWN = "und"
 
 #: Blanks separate words; stops separate the pieces that no phrase crosses.
@@ -70,7 +68,7 @@ class Shard:
         alive = np.ones(len(self.words) + 1, bool)
         for size in range(1, LONGEST + 1):
             at, phrase = self.phrases(size, alive)
-            passed = _passes(known, phrase)
+            passed = hash_filter.passes(known, phrase)
             at, phrase = at[passed], phrase[passed]
             alive = np.zeros(len(self.words) + 1, bool)
             alive[at] = True
@@ -79,11 +77,6 @@ class Shard:
                 yield b" ".join(self.data[start:end].split()).decode(), int(n)
 
 
-def _passes(known: np.ndarray, phrase: np.ndarray) -> np.ndarray:
-    bit = phrase >> np.uint64(64 - FILTER_BITS)
-    return (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
-
-
 def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Shard]]:
     """The texts of a task by language, in shards of bounded size."""
     held, size = defaultdict(list), defaultdict(int)
@@ -105,8 +98,8 @@ def _texts(docs: DataFrame) -> DataFrame:
     return with_python(docs).where("text is not null").select(lang, "text")
 
 
-def word_totals(docs: DataFrame) -> dict[str, int]:
-    """Words of every language."""
+def word_totals(docs: DataFrame) -> DataFrame:
+    """Words of every language (lang, n)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -116,22 +109,22 @@ def word_totals(docs: DataFrame) -> dict[str, int]:
                 totals[lang] += int((between[:-1] & ~between[1:]).sum()) + int(len(between) and not between[0])
             yield pd.DataFrame({"lang": list(totals), "n": list(totals.values())})
 
-    rows = _texts(docs).mapInPandas(count, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
-    return {r["lang"]: r["n"] for r in rows.collect() if r["n"]}
+    return saved(_texts(docs).mapInPandas(count, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n")))
 
 
-def candidates(docs: DataFrame, totals: dict[str, int], least: int) -> DataFrame:
+def candidates(docs: DataFrame, totals: DataFrame, least: int) -> DataFrame:
     """Hashes (lang, phrase) of all phrases that can occur ``least`` times in their language.
 
     Each shard is mined completely at a support lowered in proportion to its share of the words.  What
     a shard leaves out occurs there less often than that, so shards that left a phrase out can add
     no more than their support less one; phrases that can't reach ``least`` even so are no candidates.
     """
+    words_of = {r["lang"]: r["n"] for r in totals.collect()}
 
     def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, shard in _shards(batches):
             if len(shard.words):
-                support = -(-least * len(shard.words) // totals[lang])
+                support = -(-least * len(shard.words) // words_of[lang])
                 phrase, count = shard.frequent(support)
                 yield pd.DataFrame({"lang": lang, "phrase": phrase.view(np.int64), "above": count - (support - 1)})
                 yield pd.DataFrame({"lang": [lang], "phrase": pd.array([None], "Int64"), "above": [support - 1]})
@@ -142,26 +135,9 @@ def candidates(docs: DataFrame, totals: dict[str, int], least: int) -> DataFrame
     return mined.where("phrase is not null").join(unseen, "lang").where(F.col("above") + F.col("unseen") >= least)
 
 
-def candidate_filter(phrases: DataFrame) -> np.ndarray:
-    """A bit for every candidate, in 2 ** FILTER_BITS bits however many there are."""
-    size = (1 << FILTER_BITS) // FILTER_PARTS
-
-    def fill(part: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(size, np.uint8)
-        bits[part["bit"].to_numpy() % size] = 1
-        return pd.DataFrame({"part": [part["part"].iloc[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    bit = F.shiftrightunsigned("phrase", 64 - FILTER_BITS)
-    parts = phrases.select(bit.alias("bit")).distinct().withColumn("part", F.expr(f"cast(bit div {size} as int)"))
-    known = np.zeros((FILTER_PARTS, size // 8), np.uint8)
-    for row in parts.groupBy("part").applyInPandas(fill, "part int, bits binary").collect():
-        known[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return known.ravel()
-
-
-def frequent_phrases(docs: DataFrame, totals: dict[str, int], least: int = LEAST_COUNT) -> DataFrame:
+def frequent_phrases(docs: DataFrame, totals: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """All phrases of up to LONGEST words with ``least`` occurrences or more: lang, phrase, n_words, f."""
-    known = docs.sparkSession.sparkContext.broadcast(candidate_filter(candidates(docs, totals, least)))
+    known = docs.sparkSession.sparkContext.broadcast(hash_filter.build(candidates(docs, totals, least), "phrase"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, shard in _shards(batches):
@@ -181,7 +157,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPO
     ``r`` occurrences, is floor(1000 * a * n / (l * r)) for the ``n`` words of the language; its
     lowest-scoring cut counts, the first of equal ones.  Phrases inside a longer one that is as frequent
     are dropped.  A null text counts as empty, a null lang as UNKNOWN; repeated rows count each time, and
-    other columns are not read.  Returns lang, rank, phrase, a, l, r, n, score.
+    other columns are not read.  Languages should be thousands at most.  Returns lang, rank, phrase, a, l, r, n, score.
     """
     totals = word_totals(docs)
     found = saved(frequent_phrases(docs, totals, least))
@@ -201,11 +177,9 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPO
     cuts = cuts.select("lang", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("left"), part(F.col("k") + 1, F.col("n_words")).alias("right"))
     counts = found.select("lang", "phrase", "f")
     cuts = cuts.join(counts.toDF("lang", "left", "l"), ["lang", "left"]).join(counts.toDF("lang", "right", "r"), ["lang", "right"])
-    total = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(n)) for lang, n in totals.items()], F.lit(0)).cast("long")
-    wide = lambda c: F.col(c).cast("decimal(19,0)")
     score = F.expr("(1000 * cast(a as decimal(15,0)) * cast(n as decimal(18,0))) div (cast(l as decimal(18,0)) * cast(r as decimal(18,0)))")
     best = (
-        cuts.withColumn("n", total)
+        cuts.join(F.broadcast(totals), "lang")
         .withColumn("score", score)
         .groupBy("lang", "phrase", "a", "n")
         .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
