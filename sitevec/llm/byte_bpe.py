@@ -178,6 +178,10 @@ class ByteBpe:
             proposed[i] = tokens.tolist()
         self.words.now.update(zip(words, (array("I", tokens).tobytes() for tokens in proposed)))
 
+    def forget(self) -> None:
+        """Drop what is remembered for words; Python workers outlive their tasks."""
+        self.words, self.chunks = Recent(), Recent()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit numbers.
 
@@ -242,14 +246,17 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = _shipped(name)
-        for batch in batches:
-            texts = batch["text"].fillna("")
-            group = texts.str.len().cumsum() // BATCH_CHARS
-            for _, some in texts.groupby(group):
-                ids = bpe.encode(list(some))
-                yield pd.DataFrame(
-                    {"doc_id": batch["doc_id"].loc[some.index].array, "ids": ids, "decoded": [bpe.decode(i) for i in ids]}
-                )
+        try:
+            for batch in batches:
+                texts = batch["text"].fillna("")
+                group = texts.str.len().cumsum() // BATCH_CHARS
+                for _, some in texts.groupby(group):
+                    ids = bpe.encode(list(some))
+                    yield pd.DataFrame(
+                        {"doc_id": batch["doc_id"].loc[some.index].array, "ids": ids, "decoded": [bpe.decode(i) for i in ids]}
+                    )
+        finally:
+            bpe.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, ids binary, decoded string")
@@ -270,6 +277,6 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of the tokens of every stored document; rows with a repeated id keep a row each."""
-    return digests(encoded(table(spark, folder, "documents"), default_vocabulary()))
+    return digests(encoded(table(spark, base_dir, "documents"), default_vocabulary()))

@@ -173,6 +173,6 @@ def _top_of_width(vectors: DataFrame, width: int, count: int, k: int, query_ever
     return _top(first.unionByName(_search(again, every.where("block > 0"), turn, k)), k)
 
 
-def stored_vector_products(spark: SparkSession, folder: str) -> DataFrame:
+def stored_vector_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five highest inner products for every fiftieth stored vector."""
-    return top_products(table(spark, folder, "embeddings"))
+    return top_products(table(spark, base_dir, "embeddings"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitevec.llm.frames import WORD, table
@@ -14,6 +14,11 @@ DEVIATION = 0.15
 BAND = 4
 
 
+def _bare(line: Column) -> Column:
+    """A line without the white space around it, such as the return that ends it in some files."""
+    return F.btrim(line, F.lit(" \t\r\x0b\f"))
+
+
 def _lines(docs: DataFrame, site_col: str) -> DataFrame:
     """Each line with a word once per document: its hash, site, document key and id."""
     text = F.col("text")
@@ -21,7 +26,7 @@ def _lines(docs: DataFrame, site_col: str) -> DataFrame:
         F.col("doc_id").alias("id"),
         F.xxhash64("doc_id", "text").alias("key"),
         F.coalesce(F.col(site_col).cast("string"), F.lit("\0")).alias("site"),
-        F.explode(F.array_distinct(F.transform(F.split(text, "\n"), lambda line: F.trim(line)))).alias("line"),
+        F.explode(F.array_distinct(F.transform(F.split(text, "\n"), _bare))).alias("line"),
     )
     return rows.where(F.col("line").rlike(WORD)).select("id", "key", "site", F.xxhash64("line").alias("line"))
 
@@ -56,7 +61,7 @@ def without_shared_lines(docs: DataFrame, sites: int = SITES, site_col: str = "s
     """Documents as ``row`` with the text left after removing lines that many sites share.
 
     Of each shared line the first occurrence in the document with the smallest doc_id stays, so the
-    corpus loses no text.  Lines are compared without surrounding spaces; lines without a word stay.
+    corpus loses no text.  Lines are compared without surrounding white space; lines without a word stay.
     A null text stays null; a null site is a site of its own; a document that loses all its lines stays
     with an empty text.  Rows equal in id and text are treated alike, and other columns are kept.
 
@@ -72,7 +77,7 @@ def without_shared_lines(docs: DataFrame, sites: int = SITES, site_col: str = "s
         .agg(F.collect_set("drop").alias("drops"))
     )
     packed = docs.select(F.struct("*").alias("row"), F.col("text").alias("whole"), F.xxhash64("doc_id", "text").alias("key"))
-    lines = F.transform(F.split("whole", "\n"), lambda x: F.struct(x.alias("text"), F.xxhash64(F.trim(x)).alias("line")))
+    lines = F.transform(F.split("whole", "\n"), lambda x: F.struct(x.alias("text"), F.xxhash64(_bare(x)).alias("line")))
     hashes = F.transform("lines", lambda x: x["line"])
     removed = F.filter("drops", lambda d: ~d["owned"])["line"]
     owned_lines = F.filter("drops", lambda d: d["owned"])["line"]
@@ -103,7 +108,7 @@ def cleaned(docs: DataFrame, sites: int = SITES) -> DataFrame:
     return done.select(*[fresh.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
-def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored document with its text after line deduplication and the number of lines removed."""
-    done = without_shared_lines(table(spark, folder, "documents"))
+    done = without_shared_lines(table(spark, base_dir, "documents"))
     return done.select("row.doc_id", "row.source", "text", F.col("n_removed").cast("long").alias("n_removed"))

@@ -229,7 +229,7 @@ def line_rules(docs: DataFrame, model: LineModel) -> DataFrame:
     )
 
 
-def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
+def document_line_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line rules over all stored documents, with a chain learned from the stored labels."""
-    docs = table(spark, folder, "documents")
-    return line_rules(docs, learn(docs, table(spark, folder, "labels")))
+    docs = table(spark, base_dir, "documents")
+    return line_rules(docs, learn(docs, table(spark, base_dir, "labels")))

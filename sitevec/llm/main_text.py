@@ -227,6 +227,6 @@ def page_texts(pages: DataFrame) -> DataFrame:
     return text.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
-def stored_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def stored_page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every stored page."""
-    return page_texts(table(spark, folder, "pages"))
+    return page_texts(table(spark, base_dir, "pages"))

@@ -62,10 +62,13 @@ def draw_counts(expected: Sequence[float], shards: int, seed: int) -> list[list[
 
 
 def multiplier(blocks: int, seed: int) -> int:
-    """A number below 2**31 without a common factor with ``blocks``; multiplying by it permutes the indexes."""
+    """A number without a common factor with ``blocks``; multiplying by it permutes the indexes.
+
+    It is small enough that no index times it, plus a shift, passes 63 bits.
+    """
     rng = random.Random(seed)
     while True:
-        factor = rng.randrange(1, 1 << 31)
+        factor = rng.randrange(1, max(2, min(1 << 31, (1 << 62) // blocks)))
         if math.gcd(factor, blocks) == 1:
             return factor
 
@@ -195,6 +198,6 @@ def mixed_texts(docs: DataFrame, block_words: int = 512) -> DataFrame:
     return cut.select(*[fresh.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
-def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The mix of all stored documents, per document."""
-    return mix_report(table(spark, folder, "documents"))
+    return mix_report(table(spark, base_dir, "documents"))

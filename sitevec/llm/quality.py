@@ -200,6 +200,6 @@ def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return score(docs, fit(docs, labels)).where(F.col("score") >= ACCEPT).select("row.*")
 
 
-def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality scores of all stored documents."""
-    return quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return quality_scores(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))

@@ -111,10 +111,10 @@ def sharded(df: DataFrame, shards: int = SHARDS, seed: int = 7) -> DataFrame:
     )
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shard and slot of every stored document, with its stored size and the checksum of its text."""
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    docs = table(spark, folder, "documents").select(
+    docs = table(spark, base_dir, "documents").select(
         "doc_id", (F.octet_length(data) + 8).cast("long").alias("size"), F.crc32(data).alias("text_crc32")
     )
     return sharded(docs).select(

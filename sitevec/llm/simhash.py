@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitevec.llm.components import components
@@ -199,6 +199,22 @@ def fingerprint_groups(each: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return grouped.join(smallest, "root").select("fp", "root", "component_id")
 
 
-def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """One document of each group of near-duplicates, the one with the smallest doc_id, with all its columns.
+
+    Rows that repeat that id are told apart by their text; of equal rows one stays.  Documents without an id
+    are in the groups too, and stay only where no other document of the group has one.
+    """
+    tie = F.xxhash64("doc_id", "text")
+    each = saved(fingerprints(docs.select(tie.alias("doc_id"), "text")).distinct())
+    roots = each.join(fingerprint_groups(each).select("fp", "root"), "fp").select(F.col("doc_id").alias("tie"), "root")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), tie.alias("tie"))
+    first = docs.select(tie.alias("tie"), order.alias("order")).join(roots, "tie").groupBy("root").agg(F.min("order").alias("order"))
+    packed = docs.select(F.struct("*").alias("row"), tie.alias("tie"))
+    kept = packed.join(first.select("order.tie"), "tie", "left_semi")
+    return kept.withColumn("n", F.row_number().over(Window.partitionBy("tie").orderBy("tie"))).where("n = 1").select("row.*")
+
+
+def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of the stored documents: four-word shingles, at most four differing bits."""
-    return near_duplicates(table(spark, folder, "documents"))
+    return near_duplicates(table(spark, base_dir, "documents"))

@@ -2,13 +2,13 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 
-from corpus_pipeline import drop_near_duplicates
 from sitevec.llm.components import components
 from sitevec.llm.line_dedup import cleaned, shared_lines, without_shared_lines
-from sitevec.llm.passages import common_passages, compact_windows, shared_passages, windows_of
-from sitevec.llm.simhash import links, near_duplicates
+from sitevec.llm.passages import Stretches, common_passages, compact_windows, shared_passages
+from sitevec.llm.simhash import links, near_duplicates, one_of_each
 from tests.llm.helpers import documents, odd_rows, prose, row
 
 
@@ -77,7 +77,7 @@ def test_one_document_of_each_group_stays(spark):
     rows = [row(1, texts[0]), row(1, texts[1]), row(2, texts[1]), row(None, texts[2]), row(None, texts[3])]
     rows += [row(None, texts[4]), row(7, texts[4]), row(8, texts[5]), row(8, texts[5])]
     docs = documents(spark, rows)
-    kept = drop_near_duplicates(spark, docs, "")
+    kept = one_of_each(docs)
     assert kept.columns == docs.columns
     want = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (7, texts[4]), (8, texts[5])]
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted((text, doc_id) for doc_id, text in want)
@@ -101,11 +101,17 @@ def test_compact_windows_are_the_wide_nodes_of_the_tree():
 
 def test_windows_of_a_text_do_not_depend_on_its_neighbours():
     rng = random.Random(8)
+    known = np.full(1 << 23, 255, np.uint8)
     texts = [prose(rng, n).encode() for n in (300, 49, 50, 3, 80)] + [b"", b" \n ", b"w " * 70, prose(rng, 5000).encode()]
-    rows, text = windows_of(texts)
+    together = Stretches(texts)
+    key, _, *places = together.windows(known)
+    text = together.text(places[0])
     assert len(np.unique(text)) == 5
     for i, one in enumerate(texts):
-        assert sorted(rows[text == i].tolist()) == sorted(windows_of([one])[0].tolist())
+        own, _, *own_places = Stretches([one]).windows(known)
+        here = text == i
+        got = zip(key[here].tolist(), *[(p[here] - together.starts[i]).tolist() for p in places])
+        assert sorted(got) == sorted(zip(own.tolist(), *[p.tolist() for p in own_places]))
 
 
 def test_shared_passages_link_their_documents_and_no_others(spark):
@@ -133,19 +139,28 @@ def test_shared_passages_link_their_documents_and_no_others(spark):
     assert shared_passages(documents(spark, [])).count() == 0
 
 
-def test_passages_whose_phrases_are_common_elsewhere(spark):
-    """Made-up passages of five lines, each of which many documents carry between other lines."""
+@pytest.mark.parametrize("phrases, others", [(0, 0), (12, 0), (12, 600), (12, 3000)])
+def test_near_copies_are_found_whatever_other_texts_share_their_phrases(spark, phrases, others):
+    """Made-up passages of 60 words with one word changed; ``others`` carry two of the lines they are made of."""
     rng = random.Random(11)
-    lines = [" ".join(prose(rng, 11).split()) for _ in range(12)]
-    passages = [rng.sample(lines, 5) for _ in range(20)]
+
+    def words(n):
+        return " ".join("".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") for _ in range(3)) for _ in range(n))
+
+    lines = [words(12) for _ in range(phrases)]
     rows = []
-    for i in range(40):
-        rows.append(row(i, "\n".join([prose(rng, 60), *passages[i % 20], prose(rng, 60)])))
-    for i in range(40, 640):
-        rows.append(row(i, "\n".join([prose(rng, 30), *rng.sample(lines, 2), prose(rng, 30)])))
+    for i in range(60):
+        passage = (" ".join(rng.sample(lines, 5)) if lines else words(60)).split()
+        changed = passage[:30] + [f"changed{i}"] + passage[31:]
+        rows.append(row(i, f"{words(60)}\n{' '.join(passage)}\n{words(60)}"))
+        rows.append(row(i + 1000, f"{words(60)}\n{' '.join(changed)}\n{words(60)}"))
+        rows.append(row(i + 2000, f"{words(60)}\n{' '.join(passage)}\n{words(60)}"))
+    rows += [row(10_000 + i, "\n".join([words(30), *rng.sample(lines, 2), words(30)])) for i in range(others)]
     got = shared_passages(documents(spark, rows)).collect()
     classes = {doc_id: r.class_id for r in got for doc_id in (r.doc_id, r.other_doc_id)}
-    assert all(i in classes and classes[i] == classes[i + 20] for i in range(20))
+    near = sum(i in classes and classes[i] == classes.get(i + 1000) for i in range(60))
+    exact = sum(i in classes and classes[i] == classes.get(i + 2000) for i in range(60))
+    assert near >= 54 and exact == 60, (near, exact)
 
 
 def test_passages_with_several_changed_words():
