@@ -2,46 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitevec.llm import byte_bpe, line_dedup, mixing, quality, simhash
-from sitevec.llm.frames import saved, table
+from sitevec.llm.frames import table
 from sitevec.session import run_dir
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return quality.accepted(docs, table(spark, folder, "labels"))
+    return quality.accepted(docs, table(spark, base_dir, "labels"))
 
 
-def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove lines that many sources share; one occurrence of each stays, and so does every document."""
     return line_dedup.cleaned(docs)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest doc_id.
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return simhash.one_of_each(docs)
 
-    Rows that repeat that id are told apart by their text; of equal rows one stays.  Documents without an id
-    are in the groups too, and stay only where no other document of the group has one.
-    """
-    tie = F.xxhash64("doc_id", "text")
-    each = saved(simhash.fingerprints(docs.select(tie.alias("doc_id"), "text")).distinct())
-    roots = each.join(simhash.fingerprint_groups(each).select("fp", "root"), "fp").select(F.col("doc_id").alias("tie"), "root")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), tie.alias("tie"))
-    first = docs.select(tie.alias("tie"), order.alias("order")).join(roots, "tie").groupBy("root").agg(F.min("order").alias("order"))
-    packed = docs.select(F.struct("*").alias("row"), tie.alias("tie"))
-    kept = packed.join(first.select("order.tie"), "tie", "left_semi")
-    return kept.withColumn("n", F.row_number().over(Window.partitionBy("tie").orderBy("tie"))).where("n = 1").select("row.*")
 
-
-def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Draw the sources by their weights; a row is a piece of a document in a drawn block."""
     return mixing.mixed_texts(docs)
 
 
-def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every piece of the mix."""
     tokens = byte_bpe.encoded(docs, byte_bpe.default_vocabulary())
     count = F.expr("cast(octet_length(ids) div 4 as long)")
@@ -57,12 +46,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the stages to the stored documents; each stage is written to the shared folder and read again."""
     out = run_dir(spark, "corpus")
-    docs = table(spark, sf_dir, "documents")
+    docs = table(spark, base_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{out}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        stage(spark, docs, base_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
