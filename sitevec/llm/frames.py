@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitevec.session import shared_dir, ship_package
+from sitevec.session import run_dir, shared_dir, ship_package
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -37,6 +38,22 @@ def saved(df: DataFrame) -> DataFrame:
         spark.conf.set(FILE_CLEANUP, before)
 
 
+@contextmanager
+def stage(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written to the shared folder as a compressed table, which is removed at the end of the block.
+
+    What is read from it must be computed within the block.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "stage")
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def with_python(df: DataFrame) -> DataFrame:
     """``df``, after making this package importable on the executors' Python workers."""
     ship_package(df.sparkSession)
