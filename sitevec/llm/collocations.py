@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sitevec.llm import hash_filter
-from sitevec.llm.frames import saved, table, with_python
+from sitevec.llm.frames import parts, saved, table, with_python
 from sitevec.llm.word_hashes import ODD, mixed, placed_word_hashes
 
 #: Occurrences that make a phrase frequent, its most words, and the phrases reported for each language.
 LEAST_COUNT, LONGEST, REPORTED = 100, 5, 2000
 #: A phrase is dropped if a longer one around it has this percent of its occurrences.
 CONTAINED_PERCENT = 100
-#: Bytes of text of one language that are mined at once, and bytes of all languages that a task holds.
-SHARD, HELD = 12 << 20, 48 << 20
+#: Words that a task mines at once, and bytes of text that it counts candidates in at once.  The more words
+#: are mined at once, the higher is the support they are mined at, and the fewer are the candidates.
+MINED, COUNTED = 8_000_000, 12 << 20
 UNKNOWN = "und"
 
 #: Blanks separate words; stops separate the pieces that no phrase crosses.
@@ -28,7 +29,7 @@ _STOPS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _BETWEEN = _STOPS | np.isin(np.arange(256), list(b" \t"))
 
 
-class Shard:
+class Words:
     """The words of some texts of one language, and the phrases that they form."""
 
     def __init__(self, texts: list[bytes]):
@@ -37,6 +38,15 @@ class Shard:
         stops = np.cumsum(_STOPS[np.frombuffer(self.data, np.uint8)], dtype=np.int32)
         self.piece = stops[self.starts] if len(stops) else stops
 
+    @classmethod
+    def joined(cls, parts: list[Words]) -> Words:
+        """The words of several parts, without their texts."""
+        both = cls([])
+        pieces = np.cumsum([0] + [p.piece[-1] + 1 if len(p.piece) else 0 for p in parts], dtype=np.int32)
+        both.words = np.concatenate([p.words for p in parts])
+        both.piece = np.concatenate([p.piece + n for p, n in zip(parts, pieces)])
+        return both
+
     def phrases(self, size: int, alive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First words and hashes of the phrases of ``size`` words; ``alive`` marks where both shorter parts are."""
         at = np.flatnonzero(alive[: len(self.words) - size + 1]) if len(self.words) >= size else np.zeros(0, np.int64)
@@ -52,15 +62,16 @@ class Shard:
         hashes, counts, alive = [], [], np.ones(len(self.words) + 1, bool)
         for size in range(1, LONGEST + 1):
             at, phrase = self.phrases(size, alive)
-            order = np.argsort(phrase, kind="stable")
-            phrase = phrase[order]
-            first = np.flatnonzero(np.concatenate(([True], phrase[1:] != phrase[:-1]))) if len(phrase) else order
-            count = np.diff(np.append(first, len(phrase)))
+            ordered = np.sort(phrase)
+            first = np.flatnonzero(np.concatenate((np.ones(min(1, len(ordered)), bool), ordered[1:] != ordered[:-1])))
+            count = np.diff(np.append(first, len(ordered)))
             enough = count >= least
-            hashes.append(phrase[first[enough]])
+            found = ordered[first[enough]]
+            hashes.append(found)
             counts.append(count[enough])
             alive = np.zeros(len(self.words) + 1, bool)
-            alive[at[order[np.repeat(enough, count)]]] = True
+            if len(found):
+                alive[at[found[np.searchsorted(found, phrase).clip(max=len(found) - 1)] == phrase]] = True
         return np.concatenate(hashes), np.concatenate(counts)
 
     def counted(self, known: np.ndarray) -> Iterator[tuple[str, int]]:
@@ -77,20 +88,33 @@ class Shard:
                 yield b" ".join(self.data[start:end].split()).decode(), int(n)
 
 
-def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Shard]]:
-    """The texts of a task by language, in shards of bounded size."""
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]:
+    """The texts of a task by language, in parts of about COUNTED bytes."""
     held, size = defaultdict(list), defaultdict(int)
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             data = text.encode()
             held[lang].append(data)
             size[lang] += len(data) + 1
-            if size[lang] > SHARD or sum(size.values()) > HELD:
+            if size[lang] > COUNTED or sum(size.values()) > 3 * COUNTED:
                 largest = max(size, key=size.get)
                 del size[largest]
-                yield largest, Shard(held.pop(largest))
+                yield largest, Words(held.pop(largest))
     for lang in list(held):
-        yield lang, Shard(held.pop(lang))
+        yield lang, Words(held.pop(lang))
+
+
+def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]:
+    """The words of a task by language; a task has one shard of each, or several if it has over MINED words."""
+    held, size = defaultdict(list), 0
+    for lang, part in _parts(batches):
+        part.data = part.starts = part.ends = None
+        held[lang].append(part)
+        size += len(part.words)
+        if size > MINED:
+            yield from ((lang, Words.joined(parts)) for lang, parts in held.items())
+            held, size = defaultdict(list), 0
+    yield from ((lang, Words.joined(parts)) for lang, parts in held.items())
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -120,6 +144,7 @@ def candidates(docs: DataFrame, totals: DataFrame, least: int) -> DataFrame:
     no more than their support less one; phrases that can't reach ``least`` even so are no candidates.
     """
     words_of = {r["lang"]: r["n"] for r in totals.collect()}
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, parts(sum(words_of.values()), MINED))
 
     def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, shard in _shards(batches):
@@ -129,7 +154,7 @@ def candidates(docs: DataFrame, totals: DataFrame, least: int) -> DataFrame:
                 yield pd.DataFrame({"lang": lang, "phrase": phrase.view(np.int64), "above": count - (support - 1)})
                 yield pd.DataFrame({"lang": [lang], "phrase": pd.array([None], "Int64"), "above": [support - 1]})
 
-    mined = _texts(docs).mapInPandas(mine, "lang string, phrase long, above long").groupBy("lang", "phrase")
+    mined = _texts(docs).coalesce(tasks).mapInPandas(mine, "lang string, phrase long, above long").groupBy("lang", "phrase")
     mined = saved(mined.agg(F.sum("above").alias("above")))
     unseen = F.broadcast(mined.where("phrase is null").select("lang", F.col("above").alias("unseen")))
     return mined.where("phrase is not null").join(unseen, "lang").where(F.col("above") + F.col("unseen") >= least)
@@ -140,8 +165,8 @@ def frequent_phrases(docs: DataFrame, totals: DataFrame, least: int = LEAST_COUN
     known = docs.sparkSession.sparkContext.broadcast(hash_filter.build(candidates(docs, totals, least), "phrase"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, shard in _shards(batches):
-            phrases = pd.DataFrame(shard.counted(known.value), columns=["phrase", "f"])
+        for lang, words in _parts(batches):
+            phrases = pd.DataFrame(words.counted(known.value), columns=["phrase", "f"])
             yield phrases.astype({"phrase": object, "f": "int64"}).assign(lang=lang)[["lang", "phrase", "f"]]
 
     counts = _texts(docs).mapInPandas(count, "lang string, phrase string, f long").groupBy("lang", "phrase")

@@ -66,7 +66,7 @@ def test_collocations_equal_plain_counts(spark):
 
 def test_a_shard_reports_all_phrases_at_its_support():
     text = b"A b a b c a b. a b"
-    hashes, counts = phrases.Shard([text, b"b"]).frequent(3)
+    hashes, counts = phrases.Words.joined([phrases.Words([text]), phrases.Words([b"b"])]).frequent(3)
     assert sorted(counts.tolist()) == [4, 4, 5]
 
 
