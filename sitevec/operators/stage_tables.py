@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitevec.session import run_dir
+from sitevec.session import run_dir, shared_dir
 
 
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
@@ -29,3 +29,22 @@ def add_batch(df: DataFrame, path: str, job: str) -> DataFrame:
     Jobs can share a stage queue or log; a rerun replaces its own batch, so no row is doubled.
     """
     return write(df, f"{path}/job={job}")
+
+
+#: Spark setting under which a query removes its shuffle files when it ends.
+FILE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, with its lineage cut.
+
+    The shuffle files behind it are removed at once: nothing reads them again.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(FILE_CLEANUP)
+    spark.conf.set(FILE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(FILE_CLEANUP, before)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitevec.functions.company import website_id
 from sitevec.functions.text import collapse_whitespace
 from sitevec.operators.html_text import spread
+from sitevec.operators.partitioned_store import upsert_into
 from sitevec.operators.keyed_store import latest_by_key, upsert
 from sitevec.operators.tokens import TOKEN_CAP, Vocabulary, cap_tokens, count_tokens
 from sitevec.plans.pages import MIN_TEXT_CHARS, page_texts
@@ -241,12 +242,13 @@ def catalog_company_metadata(spark: SparkSession, base_dir: str, out_dir: str |
 def upsert_metadata(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The metadata store after upserting the metadata carried by index messages.
 
-    Writes the new store to ``<out_dir>/metadata_store`` and returns it from there.
+    The store is kept in ``<out_dir>/metadata_store``, partitioned by id: the first run there starts from the
+    stored rows, later ones rewrite only the partitions that change.
     """
     out = job_dir(spark, "upsert-metadata", out_dir)
     batch = _winners(index_messages(spark, base_dir), META_FIELDS)
     stored = read_table(spark, base_dir, "catalog_rows").select("id", *META_FIELDS)
-    return write(upsert(stored, batch, "id"), f"{out}/metadata_store")
+    return upsert_into(f"{out}/metadata_store", stored, batch)
 
 
 def _scrape_classified(spark: SparkSession, base_dir: str, min_chars: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitevec.functions.company import website_id
 from sitevec.functions.vectors import STORED_DIMS, is_all_zero, l2_norm
-from sitevec.operators.keyed_store import upsert
+from sitevec.operators.partitioned_store import upsert_into
 from sitevec.plans.embeddings import latest_usable, responses, with_stored_form
 from sitevec.operators.stage_tables import job_dir, write
 from sitevec.sources.tables import read_table
@@ -125,8 +125,8 @@ def upsert_vectors(spark: SparkSession, base_dir: str, dims: int = STORED_DIMS,
     """The vector store after merging each website's latest usable embedding by website id.
 
     Batch vectors of the wrong length are rejected as 'bad_dimension' into
-    ``<out_dir>/rejected``; the new store is written to ``<out_dir>/vector_store``
-    and returned from there.
+    ``<out_dir>/rejected``.  The store is kept in ``<out_dir>/vector_store``, partitioned by id: the first run
+    there starts from the stored vectors, later ones rewrite only the partitions that change.
     """
     out = job_dir(spark, "upsert-vectors", out_dir)
     candidates = write(batch_vectors(spark, base_dir, dims), f"{out}/batch")
@@ -135,4 +135,4 @@ def upsert_vectors(spark: SparkSession, base_dir: str, dims: int = STORED_DIMS,
     meta = catalog_rows(spark, base_dir).select("id", *META_FIELDS)
     accepted = batch.join(meta, "id", "left").select("id", "vector", F.struct(*META_FIELDS).alias("metadata"))
     stored = index_vectors(spark, base_dir).select("id", F.col("vector").cast("array<double>").alias("vector"), "metadata")
-    return write(upsert(stored, accepted, "id"), f"{out}/vector_store")
+    return upsert_into(f"{out}/vector_store", stored, accepted)

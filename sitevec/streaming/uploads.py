@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from sitevec.functions.company import website_id
 from sitevec.functions.vectors import STORED_DIMS
 from sitevec.operators.keyed_store import latest_by_key, read_batches, versioned_current, write_batch
+from sitevec.operators.stage_tables import write
 from sitevec.plans.ingest import site_embeddings_from_responses
 from sitevec.plans.pages import MIN_TEXT_CHARS, page_texts
 from sitevec.plans.uploads import clean
@@ -131,3 +132,15 @@ def catalog_after_stream(spark: SparkSession, base_dir: str, work_dir: str) -> D
     updates = _updates(spark, work_dir).select("id", "metadata.*", *_VERSION)
     base = read_table(spark, base_dir, "catalog_rows").select("id", *META_FIELDS)
     return versioned_current(base, updates, "id", _VERSION, "from_batch")
+
+
+def ingest_stream_catalog(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep the metadata store current as upload files arrive, in step with the vectors of the same ingest.
+
+    Runs the streaming ingest in ``work_dir``, writes the store to ``<work_dir>/metadata_store`` and returns it;
+    ``from_stream`` marks the companies that the stream stored.
+    """
+    work_dir = work_dir or run_dir(spark, "ingest-stream")
+    ingest_uploads_stream(spark, base_dir, work_dir)
+    catalog = catalog_after_stream(spark, base_dir, work_dir).withColumnRenamed("from_batch", "from_stream")
+    return write(catalog, f"{work_dir}/metadata_store")

@@ -4,7 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from sitevec.plans import messages, uploads
+from sitevec.plans import ingest, messages, uploads
 from sitevec.streaming import queues, uploads as stream_uploads
 from tests.helpers import data_dir
 
@@ -134,3 +134,14 @@ def test_hourly_volume_matches_batch_counts(spark, scratch):
         )
     )
     assert final == expect
+
+
+def test_streamed_catalog_agrees_with_the_batch_ingest(spark, scratch):
+    base = data_dir("sf0.001")
+    ingest.ingest_uploads_batch(spark, base, out_dir=f"{scratch}/batch")
+    fields = ["id", "company_name", "company_website", "employee_size", "location"]
+    want = rows(spark.read.parquet(f"{scratch}/batch/company_metadata").select(*fields))
+    got = stream_uploads.ingest_stream_catalog(spark, base, f"{scratch}/stream")
+    assert rows(got.select(*fields)) == want and got.where("from_stream").count() > 0
+    again = stream_uploads.ingest_stream_catalog(spark, base, f"{scratch}/stream")
+    assert rows(again.select(*fields)) == want
