@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sitevec.llm import hash_filter
-from sitevec.llm.frames import parts, saved, table, with_python
+from sitevec.llm.frames import parts, table, with_python
 from sitevec.llm.word_hashes import ODD, mixed, placed_word_hashes
+from sitevec.operators.stage_tables import saved
 
 #: Occurrences that make a phrase frequent, its most words, and the phrases reported for each language.
 LEAST_COUNT, LONGEST, REPORTED = 100, 5, 2000

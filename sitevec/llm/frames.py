@@ -10,12 +10,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitevec.session import run_dir, shared_dir, ship_package
+from sitevec.session import run_dir, ship_package
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-#: Spark setting under which a query removes its shuffle files when it ends.
-FILE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,21 +21,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once into the shared checkpoint folder, with its lineage cut.
-
-    The shuffle files behind it are removed at once: nothing reads them again.
-    """
-    spark = df.sparkSession
-    shared_dir(spark)
-    before = spark.conf.get(FILE_CLEANUP)
-    spark.conf.set(FILE_CLEANUP, "true")
-    try:
-        return df.select("*").checkpoint()
-    finally:
-        spark.conf.set(FILE_CLEANUP, before)
-
-
 @contextmanager
 def stage(df: DataFrame) -> Iterator[DataFrame]:
     """``df`` written to the shared folder as a compressed table, which is removed at the end of the block.

@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitevec.llm.frames import parts, saved, table, with_python
+from sitevec.llm.frames import parts, table, with_python
+from sitevec.operators.stage_tables import saved
 
 K = 5
 SCALE = 256
@@ -61,7 +62,7 @@ def best_of(queries: pd.DataFrame, block: pd.DataFrame, turn: np.ndarray, k: int
     q_rest = np.linalg.norm(qr[:, head:], axis=1)
     v_rest = np.linalg.norm(vr[:, head:], axis=1)
     q_norm, v_norm = np.linalg.norm(qr, axis=1), np.linalg.norm(vr, axis=1)
-    own = queries["vec_id"].to_numpy(np.int64)
+    own, rows = queries["row"].to_numpy(np.int64), block["row"].to_numpy(np.int64)[order]
     bound = queries["bound"].fillna(-np.inf).to_numpy(float).copy()
     best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in range(len(q))]
     live = np.arange(len(q))
@@ -75,7 +76,7 @@ def best_of(queries: pd.DataFrame, block: pd.DataFrame, turn: np.ndarray, k: int
         may = most * (1 + np.sign(most) * 1e-9) + 1e-3 >= bound[live, None]
         for at, row in enumerate(live):
             found = np.flatnonzero(may[at]) + start
-            found = found[ids[found] != own[row]]
+            found = found[rows[found] != own[row]]
             if not len(found):
                 continue
             score = np.concatenate([best[row][0], v[found] @ q[row]])
@@ -87,7 +88,8 @@ def best_of(queries: pd.DataFrame, block: pd.DataFrame, turn: np.ndarray, k: int
     sizes = [len(b[0]) for b in best]
     return pd.DataFrame(
         {
-            "query_id": np.repeat(own, sizes),
+            "query": np.repeat(own, sizes),
+            "query_id": np.repeat(queries["vec_id"].to_numpy(np.int64), sizes),
             "vec_id": np.concatenate([b[1] for b in best]).astype(np.int64),
             "score": np.concatenate([b[0] for b in best]).astype(np.int64),
         }
@@ -95,22 +97,22 @@ def best_of(queries: pd.DataFrame, block: pd.DataFrame, turn: np.ndarray, k: int
 
 
 def _search(queries: DataFrame, candidates: DataFrame, turn: np.ndarray, k: int) -> DataFrame:
-    """Search the candidate blocks that each row of ``queries`` (vec_id, v, bound, block) names."""
+    """Search the candidate blocks that each row of ``queries`` (row, vec_id, v, bound, block) names."""
 
     def run(cell: pd.DataFrame) -> pd.DataFrame:
         asks = cell["asks"].to_numpy(bool)
         if asks.all() or not asks.any():
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
+            return pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": []}).astype("int64")
         return best_of(cell[asks], cell[~asks], turn, k)
 
-    both = queries.select("vec_id", "v", "bound", "block", "batch", F.lit(True).alias("asks")).unionByName(
-        candidates.select("vec_id", "v", F.lit(None).cast("double").alias("bound"), "block", "batch", F.lit(False).alias("asks"))
+    both = queries.select("row", "vec_id", "v", "bound", "block", "batch", F.lit(True).alias("asks")).unionByName(
+        candidates.select("row", "vec_id", "v", F.lit(None).cast("double").alias("bound"), "block", "batch", F.lit(False).alias("asks"))
     )
-    return both.groupBy("block", "batch").applyInPandas(run, "query_id long, vec_id long, score long")
+    return both.groupBy("block", "batch").applyInPandas(run, "query long, query_id long, vec_id long, score long")
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
@@ -122,20 +124,19 @@ def top_products(vectors: DataFrame, k: int = K, query_every: int = QUERY_EVERY)
     blocks whose longest vector can reach it, and inside a block sums the strongest rotated components and
     bounds the rest by Cauchy-Schwarz.  What may qualify is scored exactly.
 
-    Ties go to the smaller vec_id.  Rows with a null id or an unusable vector take no part; of rows with a
-    repeated id the longest vector counts; vectors of different widths never meet.  Returns query_id, rank
-    (from 1), vec_id and score; a query without candidates has no rows.
+    Ties go to the smaller vec_id.  Rows with a null id or an unusable vector take no part; rows with a
+    repeated id are queries and candidates of their own; vectors of different widths never meet.  Returns
+    query_id, rank (from 1), vec_id and score; a query without candidates has no rows.
     """
     whole = usable(vectors).withColumn("length", F.sqrt(F.aggregate("v", F.lit(0).cast("long"), lambda s, c: s + c * c)))
-    last = Window.partitionBy("vec_id").orderBy(F.desc("length"), F.desc("v"))
-    whole = saved(whole.withColumn("n", F.row_number().over(last)).where("n = 1").drop("n"))
+    whole = saved(whole.withColumn("row", F.monotonically_increasing_id()))
     result = None
     for row in whole.groupBy(F.size("v").alias("width")).count().orderBy("width").collect():
         if row["width"]:
             some = _top_of_width(whole.where(F.size("v") == row["width"]), row["width"], row["count"], k, query_every)
             result = some if result is None else result.unionByName(some)
     if result is None:
-        result = whole.sparkSession.createDataFrame([], "query_id long, vec_id long, score long, rank int")
+        result = whole.sparkSession.createDataFrame([], "query long, query_id long, vec_id long, score long, rank int")
     return result.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
@@ -146,7 +147,7 @@ def _top_of_width(vectors: DataFrame, width: int, count: int, k: int, query_ever
     edges = vectors.select(F.percentile_approx("length", [i / n_blocks for i in range(1, n_blocks)] or [0.5], 10_000)).first()[0]
     edges = sorted(set(edges), reverse=True) if n_blocks > 1 else []
     band = F.size(F.filter(F.lit(edges).cast("array<double>"), lambda e: e > F.col("length"))) if edges else F.lit(0)
-    # vectors of one length may be many: a band is cut further by id
+    # vectors of one length may be many: a band is cut further by row
     banded = vectors.withColumn("band", band)
     sizes = {r["band"]: (r["count"], r["longest"]) for r in banded.groupBy("band").agg(F.count("*").alias("count"), F.max("length").alias("longest")).collect()}
     cuts = {b: parts(n, 2 * CANDIDATES) for b, (n, _) in sizes.items()}
@@ -156,20 +157,20 @@ def _top_of_width(vectors: DataFrame, width: int, count: int, k: int, query_ever
         blocks += [sizes[b][1]] * cuts[b]
     top = F.create_map(*[F.lit(x) for b in sizes for x in (b, starts[b])])[F.col("band")]
     cut = F.create_map(*[F.lit(x) for b in sizes for x in (b, cuts[b])])[F.col("band")]
-    placed = banded.withColumn("block", (top + F.pmod(F.xxhash64("vec_id"), cut)).cast("int")).select("vec_id", "v", "block")
+    placed = banded.withColumn("block", (top + F.pmod(F.xxhash64("row"), cut)).cast("int")).select("row", "vec_id", "v", "block")
     batches = parts(count // query_every, QUERIES)
-    queries = vectors.where(F.col("vec_id") % query_every == 0).withColumn("batch", F.pmod(F.xxhash64("vec_id"), F.lit(batches)).cast("int"))
+    queries = vectors.where(F.col("vec_id") % query_every == 0).withColumn("batch", F.pmod(F.xxhash64("row"), F.lit(batches)).cast("int"))
     every = placed.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-    begun = queries.select("vec_id", "v", "batch", F.lit(None).cast("double").alias("bound"), F.lit(0).alias("block"))
+    begun = queries.select("row", "vec_id", "v", "batch", F.lit(None).cast("double").alias("bound"), F.lit(0).alias("block"))
     first = saved(_search(begun, every.where("block = 0"), turn, k))
-    bounds = first.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n"))
-    bounds = bounds.select(F.col("query_id").alias("vec_id"), F.when(F.col("n") >= k, F.col("least")).cast("double").alias("bound"))
+    bounds = first.groupBy("query").agg(F.min("score").alias("least"), F.count("*").alias("n"))
+    bounds = bounds.select(F.col("query").alias("row"), F.when(F.col("n") >= k, F.col("least")).cast("double").alias("bound"))
     reach = F.filter(
         F.transform(F.lit(blocks).cast("array<double>"), lambda x, i: F.struct(x.alias("longest"), i.alias("block"))),
         lambda b: (b["block"] > 0) & (F.col("bound").isNull() | (b["longest"] * F.col("length") * (1 + 1e-9) >= F.col("bound"))),
     )
-    again = queries.join(bounds, "vec_id", "left").withColumn("to", F.explode(reach))
-    again = again.select("vec_id", "v", "batch", "bound", F.col("to.block").cast("int").alias("block"))
+    again = queries.join(bounds, "row", "left").withColumn("to", F.explode(reach))
+    again = again.select("row", "vec_id", "v", "batch", "bound", F.col("to.block").cast("int").alias("block"))
     return _top(first.unionByName(_search(again, every.where("block > 0"), turn, k)), k)
 
 

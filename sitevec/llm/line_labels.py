@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitevec.llm import chain
 from sitevec.llm.frames import table, with_python
 from sitevec.llm.word_hashes import shingle_hashes, word_hashes
 
@@ -19,9 +19,12 @@ REPEATED_PERCENT = 20
 WINDOW = 5
 #: A document stays if at least this share of its words, in bytes, lies in content lines.
 CONTENT_SHARE = 0.5
-#: Labelled documents that the CRF is fitted on, those with the smallest hash of their id.
+#: Labelled documents of each kind that the CRF is fitted on, those with the smallest hash of their id.
 TRAINING_DOCUMENTS = 600
-STEPS, RATE, PENALTY = 150, 0.5, 1e-3
+#: Stretches of lines drawn from them, and their length.
+STRETCHES, STRETCH = 1500, 16
+#: How sure the model must be that a line is not of its text's kind, and how often labels are revised.
+CLEAR, TURNS = 0.8, 2
 
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\r\x0b\f"
@@ -87,25 +90,8 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows).reshape(-1, LINE_FEATURES), np.array(weights, dtype=np.int64)
 
 
-@dataclass
-class LineModel:
-    """Weights of a two-label chain: ``emission`` (label, feature) and ``moves`` (from label, to label)."""
-
-    emission: np.ndarray
-    moves: np.ndarray
-
-    def decode(self, rows: np.ndarray) -> np.ndarray:
-        """The most probable sequence of labels (Viterbi); 1 is content."""
-        scores = rows @ self.emission.T
-        best, back = scores[0], []
-        for emitted in scores[1:]:
-            paths = best[:, None] + self.moves
-            back.append(paths.argmax(axis=0))
-            best = paths.max(axis=0) + emitted
-        labels = [int(best.argmax())]
-        for step in reversed(back):
-            labels.append(int(step[labels[-1]]))
-        return np.array(labels[::-1])
+class LineModel(chain.Chain):
+    """A chain whose label 1 marks content lines."""
 
     def content_share(self, text: str) -> float:
         """The share of a text's words, in bytes, that lies in content lines."""
@@ -120,81 +106,57 @@ PLAIN = LineModel(
 )
 
 
-def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
-    top = values.max(axis=axis, keepdims=True)
-    return np.squeeze(top, axis) + np.log(np.exp(values - top).sum(axis=axis))
-
+def fit_lines(texts: list[np.ndarray], good: list[bool]) -> LineModel:
+    """Learn to label lines from the line features of texts that are labelled as a whole.
 
-def fit_chain(texts: list[np.ndarray], labels: list[int]) -> LineModel:
-    """Maximum-likelihood weights, by gradient ascent over all sequences at once.
-
-    All lines of a training text carry the label of the text.
+    The labels of the lines are hidden.  At first each line has the label of its text and is learned on its own.  Then a
+    line that clearly looks like those of the other kind changes its label, and the chain is learned from the
+    new labels, TURNS times.  So a good text can have boilerplate lines, and a bad one content.
     """
-    keep = [i for i, rows in enumerate(texts) if len(rows)]
-    if len({labels[i] for i in keep}) < 2:
+    kept = [i for i, rows in enumerate(texts) if len(rows)]
+    kind = np.array([good[i] for i in kept], bool)
+    if kind.all() or not kind.any():
         return PLAIN
-    length = np.array([len(texts[i]) for i in keep])
-    target = np.array([labels[i] for i in keep])
-    n, longest = len(keep), int(length.max())
-    rows = np.zeros((n, longest, LINE_FEATURES))
-    for at, i in enumerate(keep):
+    length = np.array([len(texts[i]) for i in kept])
+    rows = np.zeros((len(kept), length.max(), LINE_FEATURES))
+    for at, i in enumerate(kept):
         rows[at, : length[at]] = texts[i]
-    here = np.arange(longest)[None, :] < length[:, None]
-    # both labels and every document weigh the same
-    weight = (0.5 / np.bincount(target, minlength=2))[target] / length
-    emission, moves = np.zeros((2, LINE_FEATURES)), np.zeros((2, 2))
-    push_e, push_m = np.zeros_like(emission), np.zeros_like(moves)
-    for _ in range(STEPS):
-        scores = rows @ emission.T
-        ahead, behind = np.zeros((n, longest, 2)), np.zeros((n, longest, 2))
-        ahead[:, 0] = scores[:, 0]
-        for t in range(1, longest):
-            step = _log_sum(ahead[:, t - 1, :, None] + moves, 1) + scores[:, t]
-            ahead[:, t] = np.where(here[:, t, None], step, ahead[:, t - 1])
-        for t in range(longest - 2, -1, -1):
-            step = _log_sum(moves + (scores[:, t + 1] + behind[:, t + 1])[:, None, :], 2)
-            behind[:, t] = np.where(here[:, t + 1, None], step, 0)
-        total = _log_sum(ahead[:, -1], 1)
-        chance = np.exp(ahead + behind - total[:, None, None]) * here[..., None]
-        wanted = (np.arange(2) == target[:, None])[:, None, :] * here[..., None]
-        grad_e = np.einsum("ntk,ntf,n->kf", wanted - chance, rows, weight)
-        pair = ahead[:, :-1, :, None] + moves + (scores[:, 1:] + behind[:, 1:])[:, :, None, :]
-        pair = np.exp(pair - total[:, None, None, None]) * here[:, 1:, None, None]
-        both = np.einsum("ntij,n->ij", pair, weight)
-        seen = np.diag(np.bincount(target, weights=weight * (length - 1), minlength=2))
-        push_e = 0.9 * push_e + grad_e - PENALTY * emission
-        push_m = 0.9 * push_m + seen - both - PENALTY * moves
-        emission, moves = emission + RATE * push_e, moves + RATE * push_m
-    return LineModel(emission, moves)
+    here = np.arange(length.max()) < length[:, None]
+    # both kinds and every text weigh the same
+    weight = 1 / np.bincount(kind)[kind.astype(int)] / length
+    lines, of = rows[here], np.repeat(np.arange(len(kept)), length)
+    model = chain.fit(lines[:, None], kind[of, None].astype(float), np.ones((len(lines), 1), bool), weight[of])
+    first, labels = np.diff(of, prepend=-1) != 0, np.zeros(here.shape)
+    for _ in range(TURNS):
+        chance = model.marginals(lines, first)
+        labels[here] = np.where(kind[of], chance > 1 - CLEAR, chance > CLEAR)
+        model = chain.fit(rows, labels, here, weight)
+    return LineModel(model.emission, model.moves)
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> LineModel:
-    """Fit the chain on TRAINING_DOCUMENTS labelled documents; PLAIN if they lack one of the labels."""
+    """Fit the chain on stretches of lines of labelled documents; PLAIN if they lack one of the labels.
+
+    The stretches are a sample of bounded size, whatever the length of the documents.
+    """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
-        F.avg(F.col("quality").cast("double")).alias("label")
+        (F.avg(F.col("quality").cast("double")) >= 0.5).alias("good")
     )
     order = F.xxhash64("doc_id")
-    chosen = {r["doc_id"]: int(r["label"] >= 0.5) for r in known.orderBy(order, "doc_id").limit(TRAINING_DOCUMENTS).collect()}
-    if not chosen:
-        return PLAIN
+    some = [known.where(F.col("good") == kind).orderBy(order, "doc_id").limit(TRAINING_DOCUMENTS) for kind in (True, False)]
     docs = with_python(docs)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [line_features(t or "")[0].ravel() for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "rows": rows})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    described = (
-        docs.select("doc_id", "text")
-        .where(F.col("doc_id").isin(list(chosen)))
-        .dropDuplicates(["doc_id"])
-        .mapInPandas(describe, f"doc_id {kind}, rows array<double>")
-        .orderBy("doc_id")
-        .collect()
-    )
-    rows = [np.array(d["rows"], float).reshape(-1, LINE_FEATURES) for d in described]
-    return fit_chain(rows, [chosen[d["doc_id"]] for d in described])
+            for text, good in zip(batch["text"], batch["good"]):
+                rows = line_features(text or "")[0]
+                parts = [rows[i : i + STRETCH].ravel() for i in range(0, len(rows), STRETCH)]
+                yield pd.DataFrame({"good": [good] * len(parts), "rows": parts})
+
+    sample = docs.select("doc_id", "text").join(F.broadcast(some[0].unionByName(some[1])), "doc_id").select("text", "good")
+    stretches = sample.mapInPandas(describe, "good boolean, rows array<double>").withColumn("draw", F.xxhash64("rows"))
+    drawn = stretches.distinct().orderBy("draw", "rows").limit(STRETCHES).collect()
+    return fit_lines([np.array(d["rows"], float).reshape(-1, LINE_FEATURES) for d in drawn], [d["good"] for d in drawn])
 
 
 def line_rules(docs: DataFrame, model: LineModel) -> DataFrame:

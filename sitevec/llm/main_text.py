@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -13,6 +14,8 @@ from sitevec.llm.frames import table, with_python
 
 #: Elements whose content is never text of the page.
 SKIPPED = set("script style noscript template head title svg math iframe object select option textarea button".split())
+#: Elements of the head; any other one ends it, whether or not the page says so.
+HEAD = set("title meta link base style script noscript template".split())
 #: Elements that hold page furniture.
 FURNITURE = set("nav footer aside form menu dialog fieldset".split())
 #: Names in class, id or role that mark page furniture.
@@ -22,6 +25,8 @@ FURNITURE_NAMES = set(
     "notice notices notification pagination pager popup promo promoted promotion related replies respondents share "
     "sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Words beside such a name that say the element only belongs to a page with furniture, or that it heads an article.
+NOT_ITSELF, ARTICLE_PARTS = {"has", "no", "with", "without"}, {"article", "entry", "post", "story", "content"}
 #: Elements that hold the article.
 ARTICLE = {"article", "main"}
 #: Elements that end a block where they begin or end.
@@ -30,10 +35,14 @@ BLOCKS = set(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
-SHORT, LONG = 70, 200
-LINKS_MOST = 0.2
+#: Characters below which a block is short, and from which it is long; a character of a language written
+#: without spaces counts as DENSE.
+SHORT, LONG, DENSE = 70, 200, 3
+#: Most of a block that links may hold; inside an article only blocks that are links all over go.
+LINKS_MOST, LINKS_MOST_INSIDE = 0.2, 0.9
 STOPS_FEW, STOPS_MANY = 0.15, 0.30
 
 #: Frequent function words of English, German, French and Spanish.
@@ -51,8 +60,29 @@ STOP_WORDS = set(
 )
 
 
+#: Frequent function characters of Chinese and Japanese.
+STOP_CHARACTERS = set("的了是在和不有我他这這为為与與也就都而及之のにはをたがでてとしれもな")
+#: Characters of languages written without spaces.
+UNSPACED = re.compile("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]")
+
+
+def names_furniture(value: str) -> bool:
+    """Whether a class, id or role names page furniture, also as a part such as in ``site-footer``."""
+    for name in value.lower().split():
+        words = set(re.split("[-_]+", name))
+        found = words & FURNITURE_NAMES
+        if words & ARTICLE_PARTS:
+            found -= {"header", "banner", "masthead"}
+        if found and not words & NOT_ITSELF:
+            return True
+    return False
+
+
 class _Blocks(HTMLParser):
-    """Collects blocks as (text, characters inside links, marks); a mark is good or bad, with its element's number."""
+    """Collects blocks as (text, characters inside links, marks); a mark is good or bad, with its element's number.
+
+    The linked characters of a heading inside an article don't count.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -69,6 +99,8 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self.open = [element for element in self.open if element[0] != "head"]
         if tag in BLOCKS:
             self.end_block()
             if tag in ("p", "li", "td", "tr", "dt", "dd", "option"):
@@ -83,10 +115,7 @@ class _Blocks(HTMLParser):
         elif tag in FURNITURE or (tag == "header" and not any(t in ARTICLE for t, *_ in self.open)):
             mark = "bad"
         elif tag not in ("html", "body") and any(
-            name in FURNITURE_NAMES
-            for key, value in attrs
-            if key in ("class", "id", "role") and value
-            for name in value.lower().split()
+            key in ("class", "id", "role") and value and names_furniture(value) for key, value in attrs
         ):
             mark = "bad"
         elif tag in ARTICLE:
@@ -105,6 +134,8 @@ class _Blocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in SKIPPED:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -123,7 +154,8 @@ class _Blocks(HTMLParser):
         if any(mark == "skip" for _, mark, _ in self.open):
             return
         self.parts.append(data)
-        if any(tag == "a" for tag, *_ in self.open):
+        tags = {tag for tag, *_ in self.open}
+        if "a" in tags and not (tags & HEADINGS and tags & ARTICLE):
             self.linked += len(data.strip())
 
 
@@ -158,21 +190,23 @@ def blocks_of(html: str) -> list[tuple[str, int, str]]:
 def first_pass(text: str, linked: int, hint: str) -> str:
     """Label a block good, bad, near (probably good) or short (undecided).
 
-    Blocks full of links are bad everywhere; inside an article the other rules judge one step milder.
+    Inside an article the rules judge one step milder, and sentences may hold links.
     """
-    if hint == "bad" or linked / len(text) > LINKS_MOST:
+    if hint == "bad" or linked / len(text) > (LINKS_MOST_INSIDE if hint == "good" else LINKS_MOST):
         return "bad"
     label = _by_words(text, linked)
     return {"near": "good", "good": "good"}.get(label, "near") if hint == "good" else label
 
 
 def _by_words(text: str, linked: int) -> str:
-    words = text.lower().split()
+    words, size = text.lower().split(), len(text)
     stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if len(text) < SHORT:
+    if 2 * len(UNSPACED.findall(text)) > size:
+        stops, size = DENSE * sum(c in STOP_CHARACTERS for c in text) / size, DENSE * size
+    if size < SHORT:
         return "bad" if linked else "short"
     if stops >= STOPS_MANY:
-        return "good" if len(text) > LONG else "near"
+        return "good" if size > LONG else "near"
     return "near" if stops >= STOPS_FEW else "bad"
 
 

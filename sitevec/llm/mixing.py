@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitevec.llm.frames import WORD, parts, saved, small_table, table
+from sitevec.llm.frames import WORD, parts, small_table, table
+from sitevec.operators.stage_tables import saved
 
 #: Weights of the sources in order of their names, repeated as often as needed.
 WEIGHTS = (5.0, 2.0, 1.0)

@@ -8,7 +8,8 @@ import random
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitevec.llm.frames import parts, saved, small_table, table
+from sitevec.llm.frames import parts, small_table, table
+from sitevec.operators.stage_tables import saved
 
 SHARDS = 24
 #: Rows that are permuted together, about.

@@ -10,8 +10,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitevec.llm.components import components
-from sitevec.llm.frames import parts, saved, table, with_python
+from sitevec.operators.components import components
+from sitevec.llm.frames import parts, table, with_python
+from sitevec.operators.stage_tables import saved
 
 #: Bits of the three segments of a fingerprint.  Two fingerprints that differ in at most
 #: MAX_BITS bits differ in at most one bit in one of the segments.

@@ -65,12 +65,14 @@ def test_top_products_equal_scoring_all(spark, monkeypatch):
     vectors = {i: [rng.gauss(0, 1) * (1 + i % 5) for _ in range(24)] for i in range(700)}
     for i in range(40):
         vectors[700 + i] = vectors[3]
+    repeated = [(3, vectors[3]), (50, vectors[7]), (50, vectors[50]), (60, vectors[60])]
     odd = [(None, [1.0] * 24), (900, None), (950, [float("nan")] * 24), (1000, [None] * 24), (1050, []), (1100, [1.0, 2.0])]
-    got = inner_products.top_products(spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<float>"))
-    stored = {r.vec_id: r.embedding for r in spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>").collect()}
-    whole = {i: [int(x * 256 // 1) for x in v] for i, v in stored.items()}
+    got = inner_products.top_products(spark.createDataFrame([*vectors.items(), *repeated, *odd], "vec_id long, embedding array<float>"))
+    stored = spark.createDataFrame([*vectors.items(), *repeated], "vec_id long, embedding array<float>").collect()
+    whole = [(r.vec_id, [int(x * 256 // 1) for x in r.embedding]) for r in stored]
     want = []
-    for q in range(0, 740, 50):
-        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
-        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
-    assert sorted(map(tuple, got.collect())) == want
+    for at, (q, asked) in enumerate(whole):
+        if q % 50 == 0:
+            scores = sorted((-sum(a * b for a, b in zip(asked, v)), i) for n, (i, v) in enumerate(whole) if n != at)
+            want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
+    assert sorted(map(tuple, got.collect())) == sorted(want)

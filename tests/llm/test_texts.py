@@ -71,6 +71,23 @@ def test_line_rules(spark):
     assert not got[got.doc_id.isin([9001, 9002, 9003])].kept.any()
 
 
+def test_lines_are_labelled_and_not_texts(spark):
+    """Made-up texts: good ones are prose, bad ones symbols, and some hold both."""
+    rng = random.Random(12)
+    junk = lambda n: "\n".join("".join(rng.choice("#*$%&|<> AB19") for _ in range(60)) for _ in range(n))
+    rows, labels = [], []
+    for i in range(200):
+        good = i % 2 == 0
+        own, other = (prose(rng, 120), junk(2)) if good else (junk(10), prose(rng, 24))
+        rows.append(row(i, f"{own}\n{other}" if i % 4 < 2 else own))
+        labels.append((i, int(good)))
+    model = line_labels.learn(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, quality int"))
+    assert model.content_share(prose(rng, 200)) > 0.9 and model.content_share(junk(10)) < 0.1
+    for _ in range(10):
+        half = prose(rng, 120)
+        assert 0.3 < model.content_share(f"{half}\n{junk(len(half) // 60)}") < 0.7
+
+
 def test_best_line_labels_equal_trying_all():
     rng = np.random.default_rng(3)
     for _ in range(50):
@@ -96,6 +113,21 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<script>x") == ""
 
 
+def test_main_text_of_untidy_pages():
+    long = "This is what it was like when we had the first of them, and it will be so for you and me. " * 3
+    text = long.strip()
+    assert main_text(f"<html><head><title>x</title><body><article><p>{long}</p></article>") == text
+    assert main_text(f"<title>x</title><article><p>{long}<svg/></p><p>{long}</p></article>") == f"{text}\n{text}"
+    linked = "See <a href=x>the linked report here</a> for more."
+    page = f"<article><h1><a href=x>Headline</a></h1><p>{long}</p><p>{linked}</p><p>{long}</p></article>"
+    assert main_text(page) == f"Headline\n{text}\nSee the linked report here for more.\n{text}"
+    for name in ("site-footer", "sidebar-right", "cookie-banner", "comment-list", "top_nav"):
+        assert main_text(f"<div class='{name}'><p>{long}</p></div><article><p>{long}</p></article>") == text
+    assert main_text(f"<div class='page no-sidebar'><p>{long}</p></div><div class=x-ads>{long}</div><p>{long}</p>") == f"{text}\n{text}"
+    chinese = "我们在这里的工作是为了让更多的人了解这个城市的历史和文化，也是为了他们的生活。" * 2
+    assert main_text(f"<body><div><p>{chinese}</p></div><p>版权所有</p>") == chinese
+
+
 def test_main_text_inside_marked_wrappers():
     long = "This is the text that was in the page and it is about what they did with all of their time. " * 3
     article = f"<nav><a href=/>Home</a></nav><article><p>{long}</p><div id=comments><p>I like it.</p></div></article>"
