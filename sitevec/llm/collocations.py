@@ -20,9 +20,13 @@ from sitevec.operators.stage_tables import saved
 LEAST_COUNT, LONGEST, REPORTED = 100, 5, 2000
 #: A phrase is dropped if a longer one around it has this percent of its occurrences.
 CONTAINED_PERCENT = 100
-#: Words that a task mines at once, and bytes of text that it counts candidates in at once.  The more words
-#: are mined at once, the higher is the support they are mined at, and the fewer are the candidates.
-MINED, COUNTED = 8_000_000, 12 << 20
+#: Words that a task mines at once.  The more there are, the higher is the support they are mined at, and the
+#: fewer are the candidates.
+MINED = 8_000_000
+#: Bytes of text that a task turns into words at once, to mine them and to count candidates.
+READ, COUNTED = 2 << 20, 8 << 20
+#: Phrases hashed at once.
+SLICE = 1 << 20
 UNKNOWN = "und"
 
 #: Blanks separate words; stops separate the pieces that no phrase crosses.
@@ -50,29 +54,32 @@ class Words:
 
     def phrases(self, size: int, alive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First words and hashes of the phrases of ``size`` words; ``alive`` marks where both shorter parts are."""
-        at = np.flatnonzero(alive[: len(self.words) - size + 1]) if len(self.words) >= size else np.zeros(0, np.int64)
+        at = np.flatnonzero(alive[: max(0, len(self.words) - size + 1)]).astype(np.uint32)
         if size > 1:
-            at = at[alive[at + 1] & (self.piece[at] == self.piece[at + size - 1])]
-        total = np.full(len(at), size, np.uint64)
-        for k in range(size):
-            total = total * np.uint64(ODD) + self.words[at + k]
-        return at, mixed(total)
+            at = at[alive[at + 1] & (self.piece[at] == self.piece[at + (size - 1)])]
+        phrase = np.empty(len(at), np.uint64)
+        for start in range(0, len(at), SLICE):
+            here = at[start : start + SLICE]
+            total = np.full(len(here), size, np.uint64)
+            for k in range(size):
+                total = total * np.uint64(ODD) + self.words[here + k]
+            phrase[start : start + SLICE] = mixed(total)
+        return at, phrase
 
     def frequent(self, least: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes and counts of all phrases that occur ``least`` times here; their parts do, too."""
         hashes, counts, alive = [], [], np.ones(len(self.words) + 1, bool)
         for size in range(1, LONGEST + 1):
             at, phrase = self.phrases(size, alive)
-            ordered = np.sort(phrase)
-            first = np.flatnonzero(np.concatenate((np.ones(min(1, len(ordered)), bool), ordered[1:] != ordered[:-1])))
-            count = np.diff(np.append(first, len(ordered)))
-            enough = count >= least
-            found = ordered[first[enough]]
+            frequent = [_repeated(phrase[phrase >> np.uint64(61) == part], least) for part in range(8)]
+            found, count = (np.concatenate(column) for column in zip(*frequent))
             hashes.append(found)
-            counts.append(count[enough])
+            counts.append(count)
             alive = np.zeros(len(self.words) + 1, bool)
-            if len(found):
-                alive[at[found[np.searchsorted(found, phrase).clip(max=len(found) - 1)] == phrase]] = True
+            for start in range(0, len(at) if len(found) else 0, SLICE):
+                some = phrase[start : start + SLICE]
+                often = found[np.searchsorted(found, some).clip(max=len(found) - 1)] == some
+                alive[at[start : start + SLICE][often]] = True
         return np.concatenate(hashes), np.concatenate(counts)
 
     def counted(self, known: np.ndarray) -> Iterator[tuple[str, int]]:
@@ -85,19 +92,27 @@ class Words:
             alive = np.zeros(len(self.words) + 1, bool)
             alive[at] = True
             _, first, count = np.unique(phrase, return_index=True, return_counts=True)
-            for start, end, n in zip(self.starts[at[first]], self.ends[at[first] + size - 1], count):
+            for start, end, n in zip(self.starts[at[first]], self.ends[at[first] + (size - 1)], count):
                 yield b" ".join(self.data[start:end].split()).decode(), int(n)
 
 
-def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]:
-    """The texts of a task by language, in parts of about COUNTED bytes."""
+def _repeated(phrase: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes found ``least`` times or more, in order, and how often."""
+    phrase.sort()
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(phrase)), bool), phrase[1:] != phrase[:-1])))
+    count = np.diff(np.append(first, len(phrase)))
+    return phrase[first[count >= least]], count[count >= least]
+
+
+def _parts(batches: Iterator[pd.DataFrame], most: int) -> Iterator[tuple[str, Words]]:
+    """The texts of a task by language, in parts of about ``most`` bytes."""
     held, size = defaultdict(list), defaultdict(int)
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             data = text.encode()
             held[lang].append(data)
             size[lang] += len(data) + 1
-            if size[lang] > COUNTED or sum(size.values()) > 3 * COUNTED:
+            if size[lang] > most or sum(size.values()) > 3 * most:
                 largest = max(size, key=size.get)
                 del size[largest]
                 yield largest, Words(held.pop(largest))
@@ -108,14 +123,20 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]:
 def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]:
     """The words of a task by language; a task has one shard of each, or several if it has over MINED words."""
     held, size = defaultdict(list), 0
-    for lang, part in _parts(batches):
+    for lang, part in _parts(batches, READ):
         part.data = part.starts = part.ends = None
         held[lang].append(part)
         size += len(part.words)
         if size > MINED:
-            yield from ((lang, Words.joined(parts)) for lang, parts in held.items())
-            held, size = defaultdict(list), 0
-    yield from ((lang, Words.joined(parts)) for lang, parts in held.items())
+            yield from _joined(held)
+            size = 0
+    yield from _joined(held)
+
+
+def _joined(held: dict[str, list[Words]]) -> Iterator[tuple[str, Words]]:
+    """The shard of each language, taken out of ``held``."""
+    for lang in list(held):
+        yield lang, Words.joined(held.pop(lang))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -166,7 +187,7 @@ def frequent_phrases(docs: DataFrame, totals: DataFrame, least: int = LEAST_COUN
     known = docs.sparkSession.sparkContext.broadcast(hash_filter.build(candidates(docs, totals, least), "phrase"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, words in _parts(batches):
+        for lang, words in _parts(batches, COUNTED):
             phrases = pd.DataFrame(words.counted(known.value), columns=["phrase", "f"])
             yield phrases.astype({"phrase": object, "f": "int64"}).assign(lang=lang)[["lang", "phrase", "f"]]
 

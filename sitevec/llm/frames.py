@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from sitevec.session import run_dir, ship_package
 
+#: Rows that a Python worker holds at once; whole texts are long.
+BATCH_ROWS = 1000
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -38,8 +40,12 @@ def stage(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def with_python(df: DataFrame) -> DataFrame:
-    """``df``, after making this package importable on the executors' Python workers."""
+    """``df``, after making this package importable on the executors' Python workers.
+
+    From then on the session hands rows to Python in batches of BATCH_ROWS.
+    """
     ship_package(df.sparkSession)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return df
 
 
