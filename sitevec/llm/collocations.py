@@ -20,9 +20,9 @@ from sitevec.operators.stage_tables import saved
 LEAST_COUNT, LONGEST, REPORTED = 100, 5, 2000
 #: A phrase is dropped if a longer one around it has this percent of its occurrences.
 CONTAINED_PERCENT = 100
-#: Words that a task mines at once.  The more there are, the higher is the support they are mined at, and the
-#: fewer are the candidates.
-MINED = 8_000_000
+#: Words that a task mines at once, about.  The more there are, the higher is the support they are mined at, and the
+#: fewer are the candidates.  A task takes up to MOST_MINED, so that one of usual size leaves no small rest.
+MINED, MOST_MINED = 8_000_000, 12_000_000
 #: Bytes of text that a task turns into words at once, to mine them and to count candidates.
 READ, COUNTED = 2 << 20, 8 << 20
 #: Phrases hashed at once.
@@ -121,13 +121,13 @@ def _parts(batches: Iterator[pd.DataFrame], most: int) -> Iterator[tuple[str, Wo
 
 
 def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]:
-    """The words of a task by language; a task has one shard of each, or several if it has over MINED words."""
+    """The words of a task by language; a task has one shard of each, or several if it has over MOST_MINED words."""
     held, size = defaultdict(list), 0
     for lang, part in _parts(batches, READ):
         part.data = part.starts = part.ends = None
         held[lang].append(part)
         size += len(part.words)
-        if size > MINED:
+        if size > MOST_MINED:
             yield from _joined(held)
             size = 0
     yield from _joined(held)
