@@ -60,6 +60,24 @@ def _answers(model: Callable[[list[str]], list[list[float]]], texts: list[str])
     return got, "no vector for a text"
 
 
+def embed_batch(
+    texts: list[str | None], model: Callable[[list[str]], list[list[float]]], max_attempts: int = MAX_ATTEMPTS
+) -> list[tuple[list[float] | None, int, str | None]]:
+    """Vector, attempts and error of each text: one call for all, then one by one for those left without a vector."""
+    vectors: list = [None] * len(texts)
+    attempts = [0] * len(texts)
+    errors: list = [None] * len(texts)
+    todo = [i for i, t in enumerate(texts) if t is not None]
+    got, error = _answers(model, [texts[i] for i in todo])
+    for i, vector in zip(todo, got):
+        vectors[i], attempts[i] = vector, 1
+        while vectors[i] is None and attempts[i] < max_attempts:
+            (vectors[i],), error = _answers(model, [texts[i]])
+            attempts[i] += 1
+        errors[i] = error if vectors[i] is None else None
+    return list(zip(vectors, attempts, errors))
+
+
 def embed(
     df: DataFrame,
     text_col: str,
@@ -82,19 +100,8 @@ def embed(
         for pdf in batches:
             for start in range(0, len(pdf), batch_size):
                 part = pdf.iloc[start : start + batch_size].copy()
-                texts = part[text_col].tolist()
-                vectors: list = [None] * len(texts)
-                attempts = [0] * len(texts)
-                errors: list = [None] * len(texts)
-                todo = [i for i, t in enumerate(texts) if t is not None]
-                got, error = _answers(model, [texts[i] for i in todo])
-                for i, vector in zip(todo, got):
-                    vectors[i], attempts[i] = vector, 1
-                    while vectors[i] is None and attempts[i] < max_attempts:
-                        (vectors[i],), error = _answers(model, [texts[i]])
-                        attempts[i] += 1
-                    errors[i] = error if vectors[i] is None else None
-                part["embedding"] = vectors
+                vectors, attempts, errors = zip(*embed_batch(part[text_col].tolist(), model, max_attempts))
+                part["embedding"] = list(vectors)
                 part["attempts"] = attempts
                 part["status"] = ["ok" if v else "embed_failed" for v in vectors]
                 part["error"] = errors

@@ -143,9 +143,10 @@ def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFr
 
     Stored tables may arrive as one large row group (one task), and adaptive
     execution coalesces small shuffles by bytes, which would leave costly
-    Python work on one core.  An explicit partition count is kept as given.
+    Python work on one core.  An explicit partition count is kept as given; rows go by a
+    hash of the key, since a shuffle by the key itself is left out after a join on it.
     """
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     target = max(min_partitions or 0, shuffle, spark.sparkContext.defaultParallelism * 2)
-    return df.repartition(target, key)
+    return df.repartition(target, F.xxhash64(key))

@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+#: A line as the text reader gives it, with the file and the split that it comes from.
+PLACED_LINE = ["_metadata.file_path as object_key", "_metadata.file_block_start as _split", "value as line"]
+
+
 def csv_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every ``*.csv`` file of a folder: ``file_id, object_key, line_no, line``.
 
     A file named by a number has it as its file_id, any other a hash of its path.  Large files are read in
     splits; lines are counted within each split and the counts of the earlier splits added.
     """
-    raw = spark.read.option("pathGlobFilter", "*.csv").text(folder)
-    lines = raw.select(
-        F.col("_metadata.file_path").alias("object_key"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_at"),
-        F.col("value").alias("line"),
-    )
+    return numbered_lines(spark.read.option("pathGlobFilter", "*.csv").text(folder).selectExpr(*PLACED_LINE))
+
+
+def numbered_lines(placed: DataFrame) -> DataFrame:
+    """The lines of whole files, selected as PLACED_LINE and still in reading order, with their numbers."""
+    lines = placed.withColumn("_at", F.monotonically_increasing_id())
     earlier = Window.partitionBy("object_key").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = lines.groupBy("object_key", "_split").agg(F.count("*").alias("n"))
     splits = splits.select("object_key", "_split", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))

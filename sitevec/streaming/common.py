@@ -3,9 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from sitevec.sources.csv_records import REQUIRED_COLUMNS
 from sitevec.sources.tables import read_table
 
+#: Raw records of uploaded files, as streams write them.
+RECORD_SCHEMA = T.StructType(
+    [T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in REQUIRED_COLUMNS]
+)
+
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read stored table ``name`` of ``base_dir`` as a file stream.

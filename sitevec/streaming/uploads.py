@@ -17,16 +17,10 @@ from sitevec.session import run_dir
 from sitevec.sources.csv_records import REQUIRED_COLUMNS, bound_records
 from sitevec.sources.events import CSV_SUFFIX, decode_object_key
 from sitevec.sources.tables import read_table
-from sitevec.streaming.common import run_to_end, table_stream
+from sitevec.streaming.common import RECORD_SCHEMA, run_to_end, table_stream
 
 META_FIELDS = ["company_name", "company_website", "employee_size", "location"]
 
-_RECORD_SCHEMA = T.StructType(
-    [T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in REQUIRED_COLUMNS]
-)
-
-
 def arrivals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Creation events of CSV uploads as a stream: ``file_id, event_time``."""
     events = table_stream(spark, base_dir, "upload_events")
@@ -77,7 +71,7 @@ def csv_arrival_stream(spark: SparkSession, base_dir: str, work_dir: str | None
         write_batch(recs, records_root, batch_id)
 
     run_to_end(arrivals_stream(spark, base_dir).writeStream.foreachBatch(per_batch), f"{work_dir}/checkpoint")
-    return read_batches(spark, records_root, _RECORD_SCHEMA).drop("batch_id")
+    return read_batches(spark, records_root, RECORD_SCHEMA).drop("batch_id")
 
 
 def ingest_uploads_stream(
