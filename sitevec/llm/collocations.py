@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,13 +21,15 @@ from sitevec.operators.stage_tables import saved
 LEAST_COUNT, LONGEST, REPORTED = 100, 5, 2000
 #: A phrase is dropped if a longer one around it has this percent of its occurrences.
 CONTAINED_PERCENT = 100
-#: Words that a task mines at once, about.  The more there are, the higher is the support they are mined at, and the
-#: fewer are the candidates.  A task takes up to MOST_MINED, so that one of usual size leaves no small rest.
-MINED, MOST_MINED = 8_000_000, 12_000_000
+#: Sizes of phrases that are counted in one pass over the texts; each pass knows the frequent phrases of those before.
+PASSES = [(1, 1), (2, 2), (3, LONGEST)]
+#: Words that a task counts phrases of at once, about: the more there are, the fewer counts are handed on.  A task
+#: takes up to MOST_MINED, so that one of usual size leaves no small rest.
+MINED, MOST_MINED = 4_000_000, 6_000_000
 #: Bytes of text that a task turns into words at once, to mine them and to count candidates.
 READ, COUNTED = 2 << 20, 8 << 20
-#: Phrases hashed at once.
-SLICE = 1 << 20
+#: Phrases hashed at once, and different phrases that a task counts before it hands them on.
+SLICE, HELD = 1 << 20, 500_000
 UNKNOWN = "und"
 
 #: Blanks separate words; stops separate the pieces that no phrase crosses.
@@ -37,9 +40,10 @@ _BETWEEN = _STOPS | np.isin(np.arange(256), list(b" \t"))
 class Words:
     """The words of some texts of one language, and the phrases that they form."""
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], lang: str = UNKNOWN):
         self.data = b"\n".join(texts).lower()
-        self.words, self.starts, self.ends = placed_word_hashes(self.data, _BETWEEN)
+        words, self.starts, self.ends = placed_word_hashes(self.data, _BETWEEN)
+        self.words = mixed(words + np.uint64(zlib.crc32(lang.encode())))  # a phrase has another hash in each language
         stops = np.cumsum(_STOPS[np.frombuffer(self.data, np.uint8)], dtype=np.int32)
         self.piece = stops[self.starts] if len(stops) else stops
 
@@ -66,19 +70,27 @@ class Words:
             phrase[start : start + SLICE] = mixed(total)
         return at, phrase
 
-    def frequent(self, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes and counts of all phrases that occur ``least`` times here; their parts do, too."""
+    def frequent(
+        self, least: int, sizes: tuple[int, int] = (1, LONGEST), known: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and counts of all phrases that occur ``least`` times here; their parts do, too.
+
+        Only phrases of ``sizes`` words (first and last) are counted; of shorter ones the filter ``known`` says which are frequent.
+        """
         hashes, counts, alive = [], [], np.ones(len(self.words) + 1, bool)
-        for size in range(1, LONGEST + 1):
+        for size in range(1, sizes[1] + 1):
             at, phrase = self.phrases(size, alive)
+            alive = np.zeros(len(self.words) + 1, bool)
+            if size < sizes[0]:
+                alive[at[hash_filter.passes(known, phrase)]] = True
+                continue
             frequent = [_repeated(phrase[phrase >> np.uint64(61) == part], least) for part in range(8)]
             found, count = (np.concatenate(column) for column in zip(*frequent))
             hashes.append(found)
             counts.append(count)
-            alive = np.zeros(len(self.words) + 1, bool)
             for start in range(0, len(at) if len(found) else 0, SLICE):
                 some = phrase[start : start + SLICE]
-                often = found[np.searchsorted(found, some).clip(max=len(found) - 1)] == some
+                often = least <= 1 or found[np.searchsorted(found, some).clip(max=len(found) - 1)] == some
                 alive[at[start : start + SLICE][often]] = True
         return np.concatenate(hashes), np.concatenate(counts)
 
@@ -115,9 +127,9 @@ def _parts(batches: Iterator[pd.DataFrame], most: int) -> Iterator[tuple[str, Wo
             if size[lang] > most or sum(size.values()) > 3 * most:
                 largest = max(size, key=size.get)
                 del size[largest]
-                yield largest, Words(held.pop(largest))
+                yield largest, Words(held.pop(largest), largest)
     for lang in list(held):
-        yield lang, Words(held.pop(lang))
+        yield lang, Words(held.pop(lang), lang)
 
 
 def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]:
@@ -158,38 +170,48 @@ def word_totals(docs: DataFrame) -> DataFrame:
     return saved(_texts(docs).mapInPandas(count, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n")))
 
 
-def candidates(docs: DataFrame, totals: DataFrame, least: int) -> DataFrame:
-    """Hashes (lang, phrase) of all phrases that can occur ``least`` times in their language.
+def frequent_hashes(docs: DataFrame, totals: DataFrame, least: int) -> np.ndarray:
+    """A filter that knows all phrases with ``least`` occurrences or more.
 
-    Each shard is mined completely at a support lowered in proportion to its share of the words.  What
-    a shard leaves out occurs there less often than that, so shards that left a phrase out can add
-    no more than their support less one; phrases that can't reach ``least`` even so are no candidates.
+    Phrases are counted by their hashes in one pass for each of PASSES.  A phrase can only be
+    frequent if its parts are, so each pass counts just those made of what the passes before have found.
     """
-    words_of = {r["lang"]: r["n"] for r in totals.collect()}
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, parts(sum(words_of.values()), MINED))
-
-    def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, shard in _shards(batches):
-            if len(shard.words):
-                support = -(-least * len(shard.words) // words_of[lang])
-                phrase, count = shard.frequent(support)
-                yield pd.DataFrame({"lang": lang, "phrase": phrase.view(np.int64), "above": count - (support - 1)})
-                yield pd.DataFrame({"lang": [lang], "phrase": pd.array([None], "Int64"), "above": [support - 1]})
-
-    mined = _texts(docs).coalesce(tasks).mapInPandas(mine, "lang string, phrase long, above long").groupBy("lang", "phrase")
-    mined = saved(mined.agg(F.sum("above").alias("above")))
-    unseen = F.broadcast(mined.where("phrase is null").select("lang", F.col("above").alias("unseen")))
-    return mined.where("phrase is not null").join(unseen, "lang").where(F.col("above") + F.col("unseen") >= least)
+    spark = docs.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, parts(totals.agg(F.sum("n")).first()[0] or 0, MINED))
+    found, known = None, None
+    for sizes in PASSES:
+        shared = spark.sparkContext.broadcast(known)
+
+        def count(batches: Iterator[pd.DataFrame], sizes=sizes, shared=shared) -> Iterator[pd.DataFrame]:
+            for _, shard in _shards(batches):
+                phrase, n = shard.frequent(1, sizes, shared.value)
+                for start in range(0, len(phrase), SLICE):
+                    part = slice(start, start + SLICE)
+                    yield pd.DataFrame({"phrase": phrase[part].view(np.int64), "n": n[part]})
+
+        counts = _texts(docs).coalesce(tasks).mapInPandas(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+        often = saved(counts.where(F.col("n") >= least).select("phrase"))
+        found = often if found is None else found.unionByName(often)
+        known = hash_filter.build(found, "phrase")
+    return known
 
 
 def frequent_phrases(docs: DataFrame, totals: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """All phrases of up to LONGEST words with ``least`` occurrences or more: lang, phrase, n_words, f."""
-    known = docs.sparkSession.sparkContext.broadcast(hash_filter.build(candidates(docs, totals, least), "phrase"))
+    known = docs.sparkSession.sparkContext.broadcast(frequent_hashes(docs, totals, least))
+
+    def counted(held: dict[tuple[str, str], int]) -> pd.DataFrame:
+        return pd.DataFrame([(*key, n) for key, n in held.items()], columns=["lang", "phrase", "f"]).astype({"f": "int64"})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = defaultdict(int)
         for lang, words in _parts(batches, COUNTED):
-            phrases = pd.DataFrame(words.counted(known.value), columns=["phrase", "f"])
-            yield phrases.astype({"phrase": object, "f": "int64"}).assign(lang=lang)[["lang", "phrase", "f"]]
+            for phrase, n in words.counted(known.value):
+                held[lang, phrase] += n
+            if len(held) > HELD:
+                yield counted(held)
+                held.clear()
+        yield counted(held)
 
     counts = _texts(docs).mapInPandas(count, "lang string, phrase string, f long").groupBy("lang", "phrase")
     size = (F.length("phrase") - F.length(F.translate("phrase", " ", "")) + 1).alias("n_words")

@@ -70,6 +70,14 @@ def test_a_shard_reports_all_phrases_at_its_support():
     assert sorted(counts.tolist()) == [4, 4, 5]
 
 
+def test_only_phrases_of_frequent_parts_are_counted(spark):
+    # Made-up texts of rare words around one frequent phrase; each part of them is a tiny share of the whole.
+    rows = [row(i, f"rare{i} other{i} new york odd{i}") for i in range(400)]
+    docs = documents(spark, rows).repartition(40)
+    known = phrases.frequent_hashes(docs, phrases.word_totals(docs), 100)
+    assert np.unpackbits(known).sum() == 3
+
+
 @pytest.mark.parametrize("unit, pattern", [("character", r"(?s)."), ("word", r"\S+\s*")])
 def test_cuts_lie_between_units(unit, pattern):
     rng = random.Random(2)
