@@ -37,8 +37,11 @@ def company_groups(
     """
     stored = read_table(spark, base_dir, "index_vectors")
     items = stored.where((F.size("vector") == dims) & ~is_all_zero(F.col("vector")))
-    links = pairs_above(items.select(F.col("id").alias("iid"), F.col("vector").alias("ivec")), dims, threshold)
-    roots = components(links.select(F.col("id_a").alias("u"), F.col("id_b").alias("v")))
+    # copies of a vector hang on the first of them, which alone is compared with others
+    first = saved(items.groupBy("vector").agg(F.min("id").alias("first")))
+    copies = items.join(first, "vector").select(F.col("id").alias("u"), F.col("first").alias("v")).where("u <> v")
+    links = pairs_above(first.select(F.col("first").alias("iid"), F.col("vector").alias("ivec")), dims, threshold)
+    roots = components(links.select(F.col("id_a").alias("u"), F.col("id_b").alias("v")).unionByName(copies))
     grouped = stored.select("id", "written_at").join(roots.withColumnRenamed("node", "id"), "id", "left")
     grouped = grouped.select("id", "written_at", F.coalesce("root", "id").alias("group_id"))
     latest = grouped.groupBy("group_id").agg(F.count("*").alias("n_members"), F.max("written_at").alias("written_at"))
