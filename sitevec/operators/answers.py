@@ -7,6 +7,7 @@ reads like any other table.  It must be storage that every executor can write, g
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
 from urllib.parse import unquote, urlparse
@@ -26,6 +27,9 @@ from sitevec.session import ship_package
 #: Kinds of answers, by their SQL type.
 ARROW_TYPES = {"string": pa.string(), "array<double>": pa.list_(pa.float64())}
 
+#: Questions of a task, about: tasks grow in number with the questions, not in length.
+QUESTIONS = 256
+
 #: What a service says to each question of a call: the answer or None, the attempts made, and why there is none.
 Answers = list[tuple[object, int, str | None]]
 
@@ -75,13 +79,13 @@ def ask_once(
     """The answer to each question, asking only what the store at ``path`` doesn't hold yet.
 
     ``questions``: ``key, question``, neither null.  Equal keys are one question.  ``ask`` gets up to ``per_call`` questions
-    at a time, from ``tasks`` tasks at once.  Returns ``key, answer, attempts, error``; a question without an
+    at a time, from ``tasks`` tasks (by default one for every QUESTIONS, but no core idle).  Returns ``key, answer, attempts, error``; a question without an
     answer has a null one and is asked again by the next run.
     """
     spark = questions.sparkSession
     ship_package(spark)
     run, arrow_type = uuid.uuid4().hex, ARROW_TYPES[kind]
-    tasks = tasks or spark.sparkContext.defaultParallelism
+    tasks = tasks or max(spark.sparkContext.defaultParallelism, math.ceil(questions.count() / QUESTIONS))
     new = questions.select("key", "question").join(kept_answers(spark, path, kind).select("key"), "key", "left_anti")
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -51,3 +51,12 @@ def test_questions_without_an_answer_are_asked_again(spark, scratch):
         assert sorted(tuple(r) for r in answers.collect()) == [("a", "A", 1, None), ("n", None, 3, "unknown")]
     assert _asked(calls) == ["a", "none", "none"]
     assert ask_once(questions.limit(0), f"{scratch}/store", _service(calls), "string", per_call=1).count() == 0
+
+
+def test_more_questions_make_more_tasks_not_longer_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr("sitevec.operators.answers.QUESTIONS", 10)
+    questions = spark.range(400).selectExpr("cast(id as string) key", "cast(id as string) question")
+    ask = lambda texts: [(t, 1, None) for t in texts]
+    assert ask_once(questions, f"{scratch}/store", ask, "string", per_call=50).count() == 400
+    (run,) = os.listdir(f"{scratch}/store/answers")
+    assert len(os.listdir(f"{scratch}/store/answers/{run}")) > 30
