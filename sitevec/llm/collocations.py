@@ -28,6 +28,9 @@ PASSES = [(1, 1), (2, 2), (3, LONGEST)]
 MINED, MOST_MINED = 4_000_000, 6_000_000
 #: Bytes of text that a task turns into words at once, to mine them and to count candidates.
 READ, COUNTED = 2 << 20, 8 << 20
+#: Words that a task counts candidates in, about.  Every task hands on nearly all frequent phrases, so their number must not
+#: follow that of the input's parts.
+CANDIDATE_WORDS = 32_000_000
 #: Phrases hashed at once, and different phrases that a task counts before it hands them on.
 SLICE, HELD = 1 << 20, 500_000
 UNKNOWN = "und"
@@ -196,9 +199,11 @@ def frequent_hashes(docs: DataFrame, totals: DataFrame, least: int) -> np.ndarra
     return known
 
 
-def frequent_phrases(docs: DataFrame, totals: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
-    """All phrases of up to LONGEST words with ``least`` occurrences or more: lang, phrase, n_words, f."""
-    known = docs.sparkSession.sparkContext.broadcast(frequent_hashes(docs, totals, least))
+def candidate_counts(docs: DataFrame, totals: DataFrame, known: np.ndarray) -> DataFrame:
+    """Each task's counts of the phrases that the filter ``known`` passes: lang, phrase, f."""
+    context = docs.sparkSession.sparkContext
+    cores, known = context.defaultParallelism, context.broadcast(known)
+    tasks = cores * parts(totals.agg(F.sum("n")).first()[0] or 0, cores * CANDIDATE_WORDS)
 
     def counted(held: dict[tuple[str, str], int]) -> pd.DataFrame:
         return pd.DataFrame([(*key, n) for key, n in held.items()], columns=["lang", "phrase", "f"]).astype({"f": "int64"})
@@ -213,7 +218,12 @@ def frequent_phrases(docs: DataFrame, totals: DataFrame, least: int = LEAST_COUN
                 held.clear()
         yield counted(held)
 
-    counts = _texts(docs).mapInPandas(count, "lang string, phrase string, f long").groupBy("lang", "phrase")
+    return _texts(docs).coalesce(tasks).mapInPandas(count, "lang string, phrase string, f long")
+
+
+def frequent_phrases(docs: DataFrame, totals: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
+    """All phrases of up to LONGEST words with ``least`` occurrences or more: lang, phrase, n_words, f."""
+    counts = candidate_counts(docs, totals, frequent_hashes(docs, totals, least)).groupBy("lang", "phrase")
     size = (F.length("phrase") - F.length(F.translate("phrase", " ", "")) + 1).alias("n_words")
     return counts.agg(F.sum("f").alias("f")).where(F.col("f") >= least).select("lang", "phrase", size, "f")
 

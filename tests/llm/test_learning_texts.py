@@ -172,3 +172,11 @@ def test_block_permutation_stays_within_63_bits():
         for seed in range(5):
             factor = multiplier(blocks, seed)
             assert (blocks - 1) * factor + blocks < 1 << 63 and np.gcd(factor, blocks) == 1
+
+
+def test_counts_of_candidates_do_not_grow_with_the_parts_of_the_input(spark):
+    docs = documents(spark, [row(i, "a phrase in every part of the input") for i in range(640)]).repartition(64)
+    totals, cores = phrases.word_totals(docs), spark.sparkContext.defaultParallelism
+    counts = phrases.candidate_counts(docs, totals, phrases.frequent_hashes(docs, totals, 100))
+    whole = counts.where("phrase = 'a phrase in every part'").collect()
+    assert sum(r.f for r in whole) == 640 and len(whole) <= cores
