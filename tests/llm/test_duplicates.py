@@ -7,7 +7,7 @@ import xxhash
 
 from sitevec.operators.components import components
 from sitevec.llm.line_dedup import cleaned, shared_lines, without_shared_lines
-from sitevec.llm.passages import Stretches, common_passages, compact_windows, shared_passages
+from sitevec.llm.passages import WIDTH, Stretches, _pairs, common_passages, compact_windows, shared_passages
 from sitevec.llm.simhash import links, near_duplicates, one_of_each
 from tests.llm.helpers import documents, odd_rows, prose, row
 
@@ -206,3 +206,12 @@ def test_lines_on_just_enough_sites_are_found_whatever_their_sketch(spark):
             texts[site].append(f"line {i}")
     rows = [row(site, "\n".join(lines), f"site {site}") for site, lines in texts.items()]
     assert shared_lines(documents(spark, rows)).count() == 20_000
+
+
+def test_windows_and_linked_pairs_come_from_one_table(spark):
+    """Window 10 to 20 of document 1 meets that of document 2; documents 3 and 4 were linked within a task."""
+    ends = lambda first, last: (first << 32) + last
+    rows = [(5, False, 7, 1, 18, ends(10, 20)), (5, False, 7, 2, 28, ends(21, 32)), (5, True, 4, 3, -6, ends(50, 60))]
+    pairs = _pairs(spark.createDataFrame(rows, "key long, linked boolean, rest long, a long, center long, ends long"))
+    got = sorted((r.a, r.b, r["shift"], r["first"] + WIDTH, r["last"] - 2 * WIDTH) for r in pairs.collect())
+    assert got == [(1, 2, 10, 11, 22), (3, 4, -6, 50, 60)]
