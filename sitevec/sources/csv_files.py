@@ -20,16 +20,21 @@ def csv_file_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def numbered_lines(placed: DataFrame) -> DataFrame:
-    """The lines of whole files, selected as PLACED_LINE and still in reading order, with their numbers."""
+    """The lines of whole files, selected as PLACED_LINE and still in reading order, with their numbers.
+
+    A task reads a split in one piece, so a line's place in it follows from the first id there, and no line is sorted
+    or moved.  The table of splits goes to every task; it is no longer than Spark's own list of the files.
+    """
     lines = placed.withColumn("_at", F.monotonically_increasing_id())
     earlier = Window.partitionBy("object_key").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = lines.groupBy("object_key", "_split").agg(F.count("*").alias("n"))
-    splits = splits.select("object_key", "_split", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("object_key", "_split").orderBy("_at"))
+    splits = lines.groupBy("object_key", "_split").agg(F.count("*").alias("n"), F.min("_at").alias("_first"))
     name = F.regexp_extract("object_key", r"([^/]*)\.csv$", 1)
-    return lines.withColumn("_n", within).join(splits, ["object_key", "_split"]).select(
-        F.coalesce(name.try_cast("bigint"), F.xxhash64("object_key")).alias("file_id"),
+    splits = splits.select(
         "object_key",
-        (F.col("_before") + F.col("_n")).alias("line_no"),
-        "line",
+        "_split",
+        F.coalesce(name.try_cast("bigint"), F.xxhash64("object_key")).alias("file_id"),
+        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+    )
+    return lines.join(F.broadcast(splits), ["object_key", "_split"]).select(
+        "file_id", "object_key", (F.col("_at") + F.col("_shift")).alias("line_no"), "line"
     )

@@ -31,6 +31,15 @@ def test_lines_are_numbered_over_splits(spark, tmp_path):
     assert sorted((r.file_id, r.line_no, r.line) for r in rows) == [(7, k, f"line {k}") for k in range(1, 501)]
 
 
+def test_numbering_moves_no_lines(spark, tmp_path):
+    for name in range(20):
+        (tmp_path / f"{name}.csv").write_text("".join(f"{name}: {k}\n" for k in range(1, 31)))
+    lines = csv_file_lines(spark, str(tmp_path))
+    assert sorted((r.file_id, r.line_no, r.line) for r in lines.collect()) == [(n, k, f"{n}: {k}") for n in range(20) for k in range(1, 31)]
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and not [step for step in plan.splitlines() if "Sort [" in step and "_at" in step]
+
+
 def test_folder_to_stores(spark, tmp_path):
     files, out = tmp_path / "in", str(tmp_path / "out")
     files.mkdir()
